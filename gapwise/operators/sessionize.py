@@ -63,8 +63,15 @@ OPEN_L = _P + "open_l"  # last opening row in the chunk so far: struct(rn, ts, b
 LO_IN = _P + "lo_in"    # last opening row before the chunk
 BASE = _P + "base"
 DUP = _P + "dup"
+PLTS = _P + "plts"      # time of the row just before the chunk
+VIRTUAL = _P + "virtual"
+# A chunk number below every real one: the slot of a carried-in state.
+STATE_CHUNK = -(1 << 62)
 
-OUTPUT_COLUMNS = ("session_id", "session_start_ts", "session_expire_at", "seq_in_session")
+OUTPUT_COLUMNS = ("session_id", "session_start_ts", "session_expire_at", "seq_in_session",
+                  "session_latched", "prev_expire_at", "prev_ts", "prev_session_id")
+STATE_COLUMNS = ("session_id", "session_start_ts", "seq_in_session", "session_expire_at",
+                 "session_latched", "last_ts", "last_event")
 
 
 def sessionize(df: DataFrame, key: str, ts: str, event: str,
@@ -76,7 +83,8 @@ def sessionize(df: DataFrame, key: str, ts: str, event: str,
                split_hot_keys: bool = True,
                rows_per_chunk: int | None = None,
                sample_fraction: float = 0.01,
-               min_rows_per_chunk: int = 4096) -> DataFrame:
+               min_rows_per_chunk: int = 4096,
+               initial_state: DataFrame | None = None) -> DataFrame:
     """Tag every row with its session under ``policy``.
 
     Parameters
@@ -108,8 +116,16 @@ def sessionize(df: DataFrame, key: str, ts: str, event: str,
         ``rows_per_chunk`` is a quarter of an even share of the rows per
         shuffle partition, and at least ``min_rows_per_chunk``.
 
+    initial_state:
+        Optional per-key state left by an earlier run (see ``session_state``):
+        each key's rows continue its stored session.  Incremental runs over
+        consecutive slices of a key's order then add up to one full run.
+
     Returns the input columns plus ``session_id``, ``session_start_ts``,
-    ``session_expire_at`` and ``seq_in_session``.
+    ``session_expire_at``, ``seq_in_session``, and per row
+    ``session_latched`` (a check-in-like event has occurred in the session
+    so far), ``prev_expire_at``, ``prev_ts`` and ``prev_session_id`` (the
+    deadline, time and session of the key's previous row, null on its first).
     """
     order_by = list(order_by) if order_by else [ts]
     if id_base is not None:
@@ -129,14 +145,18 @@ def sessionize(df: DataFrame, key: str, ts: str, event: str,
 
     ctx = _Ctx(key, ts, event, order_by, policy, dedupe_on, id_base is not None)
     if hot is None:
-        out = _single_window(df.withColumn(CHUNK, F.lit(0).cast("long")), ctx)
+        rows = df.withColumn(CHUNK, F.lit(0).cast("long"))
+        out = _single_window(rows, ctx) if initial_state is None else _chunked(rows, ctx, initial_state)
     else:
         hot_df = F.broadcast(hot)
         cold = df.join(hot_df, on=key, how="left_anti").withColumn(CHUNK, F.lit(0).cast("long"))
         warm = (df.join(hot_df, on=key, how="inner")
                 .withColumn(CHUNK, F.floor((F.col(chunk_on) - F.col(_P + "c0")) / F.col(_P + "width")).cast("long"))
                 .drop(_P + "c0", _P + "width"))
-        out = _single_window(cold, ctx).unionByName(_chunked(warm, ctx))
+        if initial_state is None:
+            out = _single_window(cold, ctx).unionByName(_chunked(warm, ctx))
+        else:
+            out = _chunked(cold.unionByName(warm), ctx, initial_state)
     drop = [c for c in out.columns if c.startswith(_P)]
     return out.drop(*drop)
 
@@ -190,17 +210,24 @@ def _pass2(df: DataFrame, c: _Ctx) -> DataFrame:
     df = df.withColumn(LATCHED, F.coalesce(omax, F.lit(-1)) >= hmax)
     df = df.withColumn(EXP, ts + p.gap(ev, F.col(LATCHED)))
     prev_exp = F.when(F.col(K) == 1, F.col(PEXP)).otherwise(F.lag(F.col(EXP)).over(c.w))
-    df = df.withColumn(OPENS, prev_exp.isNull() | (ts > prev_exp))
-    opener = F.struct((F.col(OFF) + F.col(K)).alias("rn"), ts.alias("ts"), c.base.alias("base"))
-    return df.withColumn(OPEN_L, F.max(F.when(F.col(OPENS), opener)).over(c.run))
+    df = df.withColumn("prev_expire_at", prev_exp)
+    df = df.withColumn(OPENS, F.col("prev_expire_at").isNull() | (ts > F.col("prev_expire_at")))
+    opener = F.struct((F.col(OFF) + F.col(K)).alias("rn"), ts.alias("ts"),
+                      F.concat(c.base, F.lit("_"), ts.cast("string")).alias("id"))
+    df = df.withColumn(OPEN_L, F.max(F.when(F.col(OPENS), opener)).over(c.run))
+    return df.withColumn(_P + "prev_open", F.lag(F.col(OPEN_L)).over(c.w))
 
 
 def _finish(df: DataFrame, c: _Ctx) -> DataFrame:
     o = F.coalesce(F.col(OPEN_L), F.col(LO_IN))
-    return (df.withColumn("session_id", F.concat(o["base"], F.lit("_"), o["ts"].cast("string")))
+    prev_open = F.coalesce(F.col(_P + "prev_open"), F.col(LO_IN))
+    return (df.withColumn("session_id", o["id"])
               .withColumn("session_start_ts", o["ts"])
               .withColumn("session_expire_at", F.col(EXP))
-              .withColumn("seq_in_session", (F.col(OFF) + F.col(K) - o["rn"] + 1).cast("long")))
+              .withColumn("seq_in_session", (F.col(OFF) + F.col(K) - o["rn"] + 1).cast("long"))
+              .withColumn("session_latched", F.col(LATCHED))
+              .withColumn("prev_ts", F.when(F.col(K) == 1, F.col(PLTS)).otherwise(F.col(PTS)))
+              .withColumn("prev_session_id", prev_open["id"]))
 
 
 def _single_window(df: DataFrame, c: _Ctx) -> DataFrame:
@@ -210,14 +237,20 @@ def _single_window(df: DataFrame, c: _Ctx) -> DataFrame:
             .withColumn(FHARD, F.lit(True))
             .withColumn(H_IN, F.lit(None).cast("long"))
             .withColumn(O_IN, F.lit(None).cast("long"))
-            .withColumn(PEXP, F.lit(None).cast("long")))
+            .withColumn(PEXP, F.lit(None).cast("long"))
+            .withColumn(PLTS, F.lit(None).cast("long")))
     df = _pass2(df, c)
     opener_t = df.schema[OPEN_L].dataType
     return _finish(df.withColumn(LO_IN, F.lit(None).cast(opener_t)), c)
 
 
-def _chunked(df: DataFrame, c: _Ctx) -> DataFrame:
-    """Two-level scan for hot keys: per-chunk windows plus per-key carries over chunk summaries."""
+def _chunked(df: DataFrame, c: _Ctx, state: DataFrame | None = None) -> DataFrame:
+    """Two-level scan: per-chunk windows plus per-key carries over chunk summaries.
+
+    A carried-in ``state`` enters as a virtual chunk before the key's first
+    real one, holding the last row's time, type, latch and deadline and the
+    open session's opener.
+    """
     p, key = c.policy, c.key
     rows1 = _pass1(df, c)
 
@@ -230,27 +263,69 @@ def _chunked(df: DataFrame, c: _Ctx) -> DataFrame:
         F.max_by(F.col(c.event), F.col(K)).alias("lev"),
         F.max(F.when(F.col(HARD_L), F.col(K))).alias("lhard"),
         F.max(F.when(p.is_opening(F.col(c.event)), F.col(K))).alias("lop"))
+    opener_t = T.StructType([T.StructField("rn", T.LongType()), T.StructField("ts", T.LongType()),
+                             T.StructField("id", T.StringType())])
+    s1 = (s1.withColumn(VIRTUAL, F.lit(False)).withColumn("v_o", F.lit(None).cast("long"))
+            .withColumn("v_exp", F.lit(None).cast("long")).withColumn("v_open", F.lit(None).cast(opener_t)))
+    if state is not None:
+        # Row number 0 stands for the stored session's rows: a hard row there
+        # and, when latched, an opening-type row there too.
+        v = state.select(
+            F.col(key), F.lit(STATE_CHUNK).cast("long").alias(CHUNK), F.lit(0).cast("long").alias("n"),
+            F.lit(None).cast("long").alias("fts"), F.col("last_ts").cast("long").alias("lts"),
+            F.col("last_event").alias("lev"), F.lit(None).cast("int").alias("lhard"),
+            F.lit(None).cast("int").alias("lop"), F.lit(True).alias(VIRTUAL),
+            F.when(F.col("session_latched"), F.lit(0)).cast("long").alias("v_o"),
+            F.col("session_expire_at").cast("long").alias("v_exp"),
+            F.struct((1 - F.col("seq_in_session")).cast("long").alias("rn"),
+                     F.col("session_start_ts").cast("long").alias("ts"),
+                     F.col("session_id").alias("id")).alias("v_open"))
+        s1 = s1.unionByName(v)
     s1 = (s1.withColumn(OFF, F.coalesce(F.sum("n").over(c.before_c), F.lit(0)).cast("long"))
-            .withColumn("plts", F.lag("lts").over(c.wc))
+            .withColumn(PLTS, F.lag("lts").over(c.wc))
             .withColumn("plev", F.lag("lev").over(c.wc)))
-    s1 = s1.withColumn(FHARD, F.col("plts").isNull()
-                       | ((F.col("fts") - F.col("plts")) > p.gap_if_latched(F.col("plev"))))
-    chunk_h = F.greatest(F.when(F.col(FHARD), F.col(OFF) + 1), F.col(OFF) + F.col("lhard"))
+    s1 = s1.withColumn(FHARD, F.col(PLTS).isNull()
+                       | ((F.col("fts") - F.col(PLTS)) > p.gap_if_latched(F.col("plev"))))
+    chunk_h = F.when(F.col(VIRTUAL), F.lit(0)).otherwise(
+        F.greatest(F.when(F.col(FHARD), F.col(OFF) + 1), F.col(OFF) + F.col("lhard")))
+    chunk_o = F.when(F.col(VIRTUAL), F.col("v_o")).otherwise(F.col(OFF) + F.col("lop"))
     s1 = (s1.withColumn("h_end", F.max(chunk_h).over(c.run_c))
-            .withColumn("o_end", F.max(F.col(OFF) + F.col("lop")).over(c.run_c)))
+            .withColumn("o_end", F.max(chunk_o).over(c.run_c)))
     s1 = (s1.withColumn(H_IN, F.lag("h_end").over(c.wc))
             .withColumn(O_IN, F.lag("o_end").over(c.wc))
-            .withColumn("lexp", F.col("lts") + p.gap(F.col("lev"), F.coalesce(F.col("o_end"), F.lit(-1)) >= F.col("h_end"))))
-    carries1 = s1.withColumn(PEXP, F.lag("lexp").over(c.wc)).select(key, CHUNK, OFF, FHARD, H_IN, O_IN, PEXP)
+            .withColumn("lexp", F.when(F.col(VIRTUAL), F.col("v_exp")).otherwise(
+                F.col("lts") + p.gap(F.col("lev"), F.coalesce(F.col("o_end"), F.lit(-1)) >= F.col("h_end")))))
+    carries1 = (s1.withColumn(PEXP, F.lag("lexp").over(c.wc)).filter(~F.col(VIRTUAL))
+                  .select(key, CHUNK, OFF, FHARD, H_IN, O_IN, PEXP, PLTS))
 
     rows2 = _pass2(rows1.join(carries1, on=[key, CHUNK], how="inner"), c)
 
     s2 = rows2.groupBy(key, CHUNK).agg(F.max(F.col(OPEN_L)).alias("lopen"))
+    if state is not None:
+        s2 = s2.unionByName(s1.filter(F.col(VIRTUAL)).select(key, CHUNK, F.col("v_open").alias("lopen")))
     s2 = s2.withColumn("lo_end", F.max("lopen").over(c.run_c))
     carries2 = s2.withColumn(LO_IN, F.lag("lo_end").over(c.wc)).select(key, CHUNK, LO_IN)
     return _finish(rows2.join(carries2, on=[key, CHUNK], how="inner"), c)
 
 
+def session_state(sessions: DataFrame, key: str, order_by: Sequence[str], event: str,
+                  ts: str, previous: DataFrame | None = None) -> DataFrame:
+    """Per-key state after ``sessions`` (output of ``sessionize``): its last row's session.
+
+    Keys of ``previous`` that have no rows here keep their earlier state.
+    One aggregate with map-side combining; no key's rows are gathered.
+    """
+    order = F.struct(*[F.col(x) for x in order_by])
+    last = F.struct(F.col("session_id"), F.col("session_start_ts"), F.col("seq_in_session"),
+                    F.col("session_expire_at"), F.col("session_latched"),
+                    F.col(ts).alias("last_ts"), F.col(event).alias("last_event"))
+    new = sessions.groupBy(key).agg(F.max_by(last, order).alias("s")).select(key, "s.*")
+    if previous is None:
+        return new
+    kept = previous.join(new.select(key), on=key, how="left_anti")
+    return new.unionByName(kept.select(key, *STATE_COLUMNS))
+
+
 def _hot_key_chunks(df: DataFrame, key: str, chunk_on: str, rows_per_chunk: int | None,
                     sample_fraction: float, min_rows_per_chunk: int) -> DataFrame | None:
     """Find hot keys from a sample and give each a chunk origin and width.
