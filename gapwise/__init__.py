@@ -7,6 +7,15 @@ the deadline back in.  Tables are sessionized with window functions
 state (``gapwise.streaming``).
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from gapwise.functions.policy import DEFAULT_POLICY, GapPolicy
 
+# Python code that Spark runs in worker processes (pandas UDFs, streaming
+# state processors) is shipped by value, so executors need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["GapPolicy", "DEFAULT_POLICY"]
