@@ -47,3 +47,46 @@ def run_rule(events, short=SHORT, long=LONG, opening=("CIN",), closing=("COUT",)
             out[id(e)] = row + (state["latch"],) + prev if details else row
             prev = (state["expire"], ts, state["id"])
     return out
+
+
+def simulate_stream(batches, late="keep", delay=5000, short=SHORT, long=LONG, opening=("CIN",), closing=("COUT",)):
+    """The streaming rule over micro-batches, step by step.
+
+    ``batches``: list of lists of event dicts (key, ts, event, order).  The
+    watermark of a batch is the largest ts of earlier batches' sessionized
+    events minus ``delay``; before a batch, stored sessions whose deadline is
+    below it are discarded; with ``late='drop'`` events below it are dropped.
+    Returns ({id(event): (session_id, start, expire, seq)}, closed sessions).
+    """
+    state, out, closed, top = {}, {}, [], None
+    for batch in batches:
+        wm = None if top is None else top - delay
+        if wm is not None:
+            for key in list(state):
+                if state[key]["expire"] < wm:
+                    closed.append((key, state.pop(key)))
+        by_key = defaultdict(list)
+        for e in batch:
+            if late == "drop" and wm is not None and e["ts"] < wm:
+                continue
+            by_key[e["key"]].append(e)
+        for key, rows in by_key.items():
+            rows.sort(key=lambda e: e["order"])
+            for e in rows:
+                s = state.get(key)
+                ts = e["ts"]
+                if s is None or ts > s["expire"]:
+                    s = {"id": f"{key}_{ts}", "start": ts, "seq": 1, "latch": False}
+                    state[key] = s
+                else:
+                    s["seq"] += 1
+                if e["event"] in opening:
+                    gap, s["latch"] = long, True
+                elif e["event"] in closing:
+                    gap = short
+                else:
+                    gap = long if s["latch"] else short
+                s["expire"] = ts + gap
+                out[id(e)] = (s["id"], s["start"], s["expire"], s["seq"])
+                top = ts if top is None else max(top, ts)
+    return out, closed
