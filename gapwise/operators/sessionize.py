@@ -68,6 +68,9 @@ VIRTUAL = _P + "virtual"
 # A chunk number below every real one: the slot of a carried-in state.
 STATE_CHUNK = -(1 << 62)
 
+# Rows a single task sorts and scans quickly; keys below this are never split.
+MIN_ROWS_PER_CHUNK = 1_000_000
+
 OUTPUT_COLUMNS = ("session_id", "session_start_ts", "session_expire_at", "seq_in_session",
                   "session_latched", "prev_expire_at", "prev_ts", "prev_session_id")
 STATE_COLUMNS = ("session_id", "session_start_ts", "seq_in_session", "session_expire_at",
@@ -83,8 +86,9 @@ def sessionize(df: DataFrame, key: str, ts: str, event: str,
                split_hot_keys: bool = True,
                rows_per_chunk: int | None = None,
                sample_fraction: float = 0.01,
-               min_rows_per_chunk: int = 4096,
-               initial_state: DataFrame | None = None) -> DataFrame:
+               min_rows_per_chunk: int = MIN_ROWS_PER_CHUNK,
+               initial_state: DataFrame | None = None,
+               key_sample: DataFrame | None = None) -> DataFrame:
     """Tag every row with its session under ``policy``.
 
     Parameters
@@ -110,11 +114,15 @@ def sessionize(df: DataFrame, key: str, ts: str, event: str,
         Numeric column, non-decreasing along ``order_by``, along which hot
         keys may be cut into chunks.  Defaults to the leading order column
         when it is numeric or a timestamp; otherwise hot keys are not cut.
-    split_hot_keys, rows_per_chunk, sample_fraction:
+    split_hot_keys, rows_per_chunk, sample_fraction, key_sample:
         Hot-key handling.  A key is hot when a ``sample_fraction`` sample
         estimates more than ``rows_per_chunk`` rows for it.  By default
         ``rows_per_chunk`` is a quarter of an even share of the rows per
-        shuffle partition, and at least ``min_rows_per_chunk``.
+        shuffle partition, and at least ``min_rows_per_chunk`` (a key one
+        task sorts quickly is not worth splitting).  ``key_sample`` may give
+        that sample ready-made (with the key and ``chunk_on`` columns), for
+        example decoded from a sample of the raw input, so that finding hot
+        keys does not evaluate the whole input twice.
 
     initial_state:
         Optional per-key state left by an earlier run (see ``session_state``):
@@ -141,7 +149,12 @@ def sessionize(df: DataFrame, key: str, ts: str, event: str,
 
     hot = None
     if split_hot_keys and chunk_on is not None:
-        hot = _hot_key_chunks(df, key, chunk_on, rows_per_chunk, sample_fraction, min_rows_per_chunk)
+        if key_sample is None:
+            key_sample = df.sample(fraction=sample_fraction, seed=7)
+        elif chunk_on not in key_sample.columns:
+            key_sample = key_sample.withColumn(chunk_on, F.unix_micros(F.col(order_by[0]).cast("timestamp")))
+        hot = _hot_key_chunks(key_sample, key, chunk_on, rows_per_chunk, sample_fraction, min_rows_per_chunk,
+                              df.schema[key].dataType)
 
     ctx = _Ctx(key, ts, event, order_by, policy, dedupe_on, id_base is not None)
     if hot is None:
@@ -326,8 +339,8 @@ def session_state(sessions: DataFrame, key: str, order_by: Sequence[str], event:
     return new.unionByName(kept.select(key, *STATE_COLUMNS))
 
 
-def _hot_key_chunks(df: DataFrame, key: str, chunk_on: str, rows_per_chunk: int | None,
-                    sample_fraction: float, min_rows_per_chunk: int) -> DataFrame | None:
+def _hot_key_chunks(sampled: DataFrame, key: str, chunk_on: str, rows_per_chunk: int | None,
+                    sample_fraction: float, min_rows_per_chunk: int, key_type) -> DataFrame | None:
     """Find hot keys from a sample and give each a chunk origin and width.
 
     Returns a small DataFrame ``(key, c0, width)`` or None when no key is
@@ -335,8 +348,8 @@ def _hot_key_chunks(df: DataFrame, key: str, chunk_on: str, rows_per_chunk: int
     rows, so there are at most ``rows / rows_per_chunk`` of them, which the
     default setting keeps to four per shuffle partition.
     """
-    spark = df.sparkSession
-    sample = df.select(key, chunk_on).sample(fraction=sample_fraction, seed=7).persist()
+    spark = sampled.sparkSession
+    sample = sampled.select(key, chunk_on).persist()
     try:
         total_est = sample.count() / sample_fraction
         if rows_per_chunk is None:
@@ -362,7 +375,6 @@ def _hot_key_chunks(df: DataFrame, key: str, chunk_on: str, rows_per_chunk: int
             rows.append((r[key], int(r["lo"]), width))
     if not rows:
         return None
-    key_type = df.schema[key].dataType
     schema = T.StructType([T.StructField(key, key_type, False),
                            T.StructField(_P + "c0", T.LongType(), False),
                            T.StructField(_P + "width", T.LongType(), False)])

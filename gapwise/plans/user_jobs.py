@@ -16,7 +16,7 @@ from gapwise.functions.json_decode import decode_user_messages
 from gapwise.functions.policy import DEFAULT_POLICY, GapPolicy
 from gapwise.functions.records import console_line, record_key, record_value
 from gapwise.functions.timefmt import ts_text_millis, ts_text_seconds
-from gapwise.operators.sessionize import sessionize
+from gapwise.operators.sessionize import MIN_ROWS_PER_CHUNK, sessionize
 from gapwise.sources.tables import topic_messages
 
 RECORD_ID = ["msg_partition", "msg_offset"]
@@ -60,6 +60,23 @@ def sessionize_users(events: DataFrame, policy: GapPolicy = DEFAULT_POLICY,
                       policy=policy, dedupe_on=RECORD_ID, **kw)
 
 
+SAMPLE_FRACTION = 0.01
+
+
+def _sessionize_topic(topic: DataFrame, **kw) -> DataFrame:
+    """Sessionize a topic's events; hot uids are found from a decoded 1% sample of the raw records.
+
+    When the whole topic holds fewer records than a key needs to be split,
+    no key can be hot and the sample is skipped.
+    """
+    if topic.count() < MIN_ROWS_PER_CHUNK:
+        kw.setdefault("split_hot_keys", False)
+    else:
+        kw.setdefault("key_sample", sessionizable_events(topic.sample(fraction=SAMPLE_FRACTION, seed=7)))
+        kw.setdefault("sample_fraction", SAMPLE_FRACTION)
+    return sessionize_users(sessionizable_events(topic), **kw)
+
+
 def enrich(sessions: DataFrame, legacy_seconds: bool = False) -> DataFrame:
     """Add the output columns: last event time and the zoned time text."""
     ts_str = ts_text_seconds(F.col("ts")) if legacy_seconds else ts_text_millis(F.col("ts"))
@@ -68,7 +85,7 @@ def enrich(sessions: DataFrame, legacy_seconds: bool = False) -> DataFrame:
 
 def user_sessions(spark: SparkSession, folder: str, policy: GapPolicy = DEFAULT_POLICY, **kw) -> DataFrame:
     """Enriched rows of the user job, keeping ``uid`` and ``msg_time`` for downstream reports."""
-    return enrich(sessionize_users(sessionizable_events(topic_messages(spark, folder)), policy, **kw))
+    return enrich(_sessionize_topic(topic_messages(spark, folder), policy=policy, **kw))
 
 
 # ---- registered queries -------------------------------------------------------
@@ -103,13 +120,13 @@ def render_console_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_session_legacy_ts_str(spark: SparkSession, folder: str) -> DataFrame:
     """Time text that reads millisecond timestamps as seconds, as older consumers expect."""
-    return (sessionize_users(sessionizable_events(topic_messages(spark, folder)))
+    return (_sessionize_topic(topic_messages(spark, folder))
             .select("msg_partition", "msg_offset", "ts", ts_text_seconds(F.col("ts")).alias("ts_str")))
 
 
 def sessionize_arrival_order(spark: SparkSession, folder: str) -> DataFrame:
     """Replay each uid's events in arrival order (msg_time, partition, offset)."""
-    s = sessionize_users(sessionizable_events(topic_messages(spark, folder)), order_by=ARRIVAL_ORDER)
+    s = _sessionize_topic(topic_messages(spark, folder), order_by=ARRIVAL_ORDER)
     return s.select("msg_partition", "msg_offset", "ts", "session_id", "session_start_ts",
                     "session_expire_at", "seq_in_session")
 
@@ -121,6 +138,6 @@ CUSTOM_POLICY = GapPolicy(short_gap_ms=10 * 60_000, long_gap_ms=60 * 60_000,
 
 def sessionize_custom_policy(spark: SparkSession, folder: str, policy: GapPolicy = CUSTOM_POLICY) -> DataFrame:
     """Sessionize users under a different timeout policy, given as data."""
-    s = sessionize_users(sessionizable_events(topic_messages(spark, folder)), policy=policy)
+    s = _sessionize_topic(topic_messages(spark, folder), policy=policy)
     return s.select("msg_partition", "msg_offset", "session_id", "session_start_ts",
                     "session_expire_at", "seq_in_session")

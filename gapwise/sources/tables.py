@@ -21,7 +21,21 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(table_path(folder, name))
-    return df.select(*columns) if columns else df
+    return spread(df.select(*columns) if columns else df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parquet is split by row group, so a small table written as one row group
+    is read by one task, and the per-row decoding after it would run on one
+    core.  Large inputs yield many splits and are left alone, so this never
+    adds a shuffle of a big table.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def topic_messages(spark: SparkSession, folder: str) -> DataFrame:
