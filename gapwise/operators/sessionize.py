@@ -161,15 +161,20 @@ def sessionize(df: DataFrame, key: str, ts: str, event: str,
         rows = df.withColumn(CHUNK, F.lit(0).cast("long"))
         out = _single_window(rows, ctx) if initial_state is None else _chunked(rows, ctx, initial_state)
     else:
-        hot_df = F.broadcast(hot)
-        cold = df.join(hot_df, on=key, how="left_anti").withColumn(CHUNK, F.lit(0).cast("long"))
-        warm = (df.join(hot_df, on=key, how="inner")
-                .withColumn(CHUNK, F.floor((F.col(chunk_on) - F.col(_P + "c0")) / F.col(_P + "width")).cast("long"))
-                .drop(_P + "c0", _P + "width"))
+        # One exchange for all rows: hot keys' rows get their chunk numbers,
+        # other keys chunk 0; both plans below filter the same shuffled rows.
+        hot_flag = _P + "hot"
+        rows = (df.join(F.broadcast(hot), on=key, how="left")
+                  .withColumn(hot_flag, F.col(_P + "width").isNotNull())
+                  .withColumn(CHUNK, F.when(F.col(hot_flag), F.floor(
+                      (F.col(chunk_on) - F.col(_P + "c0")) / F.col(_P + "width"))).otherwise(F.lit(0)).cast("long"))
+                  .drop(_P + "c0", _P + "width")
+                  .repartition(key, CHUNK))
         if initial_state is None:
+            cold, warm = rows.filter(~F.col(hot_flag)), rows.filter(F.col(hot_flag))
             out = _single_window(cold, ctx).unionByName(_chunked(warm, ctx))
         else:
-            out = _chunked(cold.unionByName(warm), ctx, initial_state)
+            out = _chunked(rows, ctx, initial_state)
     drop = [c for c in out.columns if c.startswith(_P)]
     return out.drop(*drop)
 
