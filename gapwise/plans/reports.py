@@ -178,10 +178,10 @@ def hot_keys_report(spark: SparkSession, folder: str, min_share: float = 0.01) -
     dev = device_sessions(spark, folder).groupBy(F.col("ip").alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
 
     def shares(keys: DataFrame, job: str) -> DataFrame:
-        total = keys.agg(F.sum("rows").alias("total"))
-        # ``total`` is one row: the join broadcasts it to every key count.
-        return (keys.join(F.broadcast(total), how="inner", on=F.lit(True))
-                    .select(F.lit(job).alias("job"), "key_value", "rows",
+        total = keys.agg(F.sum("rows").alias("total")).withColumn("job", F.lit(job))
+        # ``total`` is one row per job: it is broadcast to every key count of that job.
+        return (keys.withColumn("job", F.lit(job)).join(F.broadcast(total), on="job", how="inner")
+                    .select("job", "key_value", "rows",
                             (F.col("rows") / F.col("total")).alias("share"))
                     .filter(F.col("share") >= F.lit(min_share)))
 
