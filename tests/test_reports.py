@@ -145,3 +145,38 @@ def test_hot_keys_share(spark, path, rows):
     assert set(user) == set(want)
     for k, (n, share) in user.items():
         assert n == want[k][0] and math.isclose(share, want[k][1])
+
+
+def test_vocabulary_and_uid_lookalikes(spark, path):
+    import unicodedata
+
+    from tests.reference_decode import decode
+
+    raw = spark.read.parquet(f"{path}/topic_messages.parquet").select(
+        "msg_partition", "msg_offset", "msg_value").distinct().collect()
+    names, uids = defaultdict(int), defaultdict(int)
+    for r in raw:
+        f, _, reason = decode(r.msg_value, ("uid", "log_name", "ip", "uuid", "system_type"))
+        if reason or f.get("uid") is None:
+            continue
+        uids[f["uid"]] += 1
+        if f["log_name"] is not None:
+            names[f["log_name"]] += 1
+    known = {"CIN", "COUT", "CLICK", "VISIT"}
+
+    def fold(s):
+        s = unicodedata.normalize("NFKC", s)
+        s = "".join(c for c in s if unicodedata.category(c) not in ("Zs", "Zl", "Zp", "Cf")
+                    and not (ord(c) < 0x20 or ord(c) == 0x7F) and not c.isspace())
+        return s.upper()
+
+    want = {n: (c, n in known, None if n in known or fold(n) not in known else fold(n)) for n, c in names.items()}
+    got = {r.log_name: (r.records, r.known, r.lookalike) for r in reports.log_name_vocabulary(spark, path).collect()}
+    assert got == want
+
+    groups = defaultdict(list)
+    for u in uids:
+        groups[u.strip().lower()].append(u)
+    want = {u: (n, uids[u], len(g)) for n, g in groups.items() if len(g) > 1 for u in g}
+    got = {r.uid: (r.norm_uid, r.records, r.variants) for r in reports.uid_lookalikes(spark, path).collect()}
+    assert got == want
