@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwise.operators.sessionize import sessionize
+from gapwise.operators.sessionize import MIN_ROWS_PER_CHUNK, sessionize
 from gapwise.plans.device_jobs import device_identity
 from gapwise.sources.tables import shared_events
 
@@ -41,10 +41,15 @@ def _epoch_ms_ntz(ts: F.Column) -> F.Column:
     return F.floor(micros / F.lit(1000)).cast("long")
 
 
+def _split(spark: SparkSession, folder: str) -> bool:
+    """Whether any key can be large enough to split (the table alone must exceed a chunk)."""
+    return shared_events(spark, folder).count() >= MIN_ROWS_PER_CHUNK
+
+
 def sessionize_events_by_uid(spark: SparkSession, folder: str) -> DataFrame:
     """The user rule over ``events``: one row per kept event."""
     s = sessionize(_mapped(spark, folder), key="uid", ts="ts", event="log_name",
-                   order_by=["ts", "event_id", "log_name"])
+                   order_by=["ts", "event_id", "log_name"], split_hot_keys=_split(spark, folder))
     return s.select("event_id", "uid", "ts", "log_name", "session_id", "session_start_ts",
                     "session_expire_at", "seq_in_session")
 
@@ -60,6 +65,7 @@ def sessionize_events_by_ip(spark: SparkSession, folder: str) -> DataFrame:
         F.element_at(F.array(F.lit("PC"), F.lit("pc"), F.lit("mobile")),
                      (F.pmod(F.col("event_id"), F.lit(3)) + 1).cast("int")).alias("ctype"))
     s = sessionize(m, key="ip", ts="ts", event="log_name", order_by=["ts", "event_id", "user_id", "log_name"],
-                   id_base=device_identity(F.col("ip"), F.col("ctype"), F.col("uuid")))
+                   id_base=device_identity(F.col("ip"), F.col("ctype"), F.col("uuid")),
+                   split_hot_keys=_split(spark, folder))
     return s.select("event_id", "ip", "ts", "session_id", F.col("session_start_ts").alias("start_ts"),
                     F.col("seq_in_session").alias("seq"))
