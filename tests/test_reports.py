@@ -180,3 +180,104 @@ def test_vocabulary_and_uid_lookalikes(spark, path):
     want = {u: (n, uids[u], len(g)) for n, g in groups.items() if len(g) > 1 for u in g}
     got = {r.uid: (r.norm_uid, r.records, r.variants) for r in reports.uid_lookalikes(spark, path).collect()}
     assert got == want
+
+
+def test_daily_and_hourly_counts(spark, path, rows):
+    from zoneinfo import ZoneInfo
+
+    seoul = ZoneInfo("Asia/Seoul")
+
+    def local(ts):
+        return datetime.fromtimestamp(ts / 1000, tz=timezone.utc).astimezone(seoul)
+
+    days = defaultdict(lambda: [set(), 0, 0])
+    types = defaultdict(lambda: [0, set()])
+    for r in rows:
+        d = local(r.ts).date()
+        days[d][0].add(r.uid)
+        days[d][1] += 1
+        days[d][2] += r.seq_in_session == 1
+        types[(d, r.log_name)][0] += 1
+        types[(d, r.log_name)][1].add(r.uid)
+    got = {r.day: (r.active_users, r.events, r.sessions_started) for r in reports.daily_active_users(spark, path).collect()}
+    assert got == {d: (len(v[0]), v[1], v[2]) for d, v in days.items()}
+    got = {(r.day, r.log_name): (r.events, r.users) for r in reports.event_type_counts_daily(spark, path).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in types.items()}
+
+    summ = reports.session_summary_user(spark, path).collect()
+    hours = defaultdict(lambda: [0, set(), 0])
+    per_day = defaultdict(lambda: [0, 0, 0, 0])
+    for s in summ:
+        t = local(s.session_start_ts)
+        h = hours[t.strftime("%Y-%m-%d %H")]
+        h[0] += 1
+        h[1].add(s.uid)
+        h[2] += s.cin_events > 0
+        p = per_day[(s.uid, t.date())]
+        p[0] += 1
+        p[1] += s.events
+        p[2] += s.duration_ms
+        p[3] = max(p[3], s.duration_ms)
+    got = {r.start_hour: (r.sessions, r.users, r.cin_sessions) for r in reports.hourly_session_starts(spark, path).collect()}
+    assert got == {k: (v[0], len(v[1]), v[2]) for k, v in hours.items()}
+    got = {(r.uid, r.start_day): (r.sessions, r.events, r.total_duration_ms, r.longest_duration_ms)
+           for r in reports.sessions_per_user_daily(spark, path).collect()}
+    assert got == {k: tuple(v) for k, v in per_day.items()}
+
+
+def test_top_lists(spark, path):
+    summ = reports.session_summary_user(spark, path).collect()
+    per = defaultdict(lambda: [0, 0])
+    for s in summ:
+        per[s.uid][0] += 1
+        per[s.uid][1] += s.events
+    ranked = sorted(per.items(), key=lambda kv: (-kv[1][0], -kv[1][1], kv[0]))[:100]
+    got = [(r.place, r.uid, r.sessions, r.events) for r in reports.top_users_by_sessions(spark, path).orderBy("place").collect()]
+    assert got == [(i + 1, u, v[0], v[1]) for i, (u, v) in enumerate(ranked)]
+    ranked = sorted(summ, key=lambda s: (-s.events, -s.duration_ms, s.uid, s.session_id))[:100]
+    got = [(r.place, r.uid, r.session_id, r.events, r.duration_ms)
+           for r in reports.longest_sessions(spark, path).orderBy("place").collect()]
+    assert got == [(i + 1, s.uid, s.session_id, s.events, s.duration_ms) for i, s in enumerate(ranked)]
+
+
+def test_device_reports(spark, data_dir):
+    from gapwise.plans import device_jobs
+
+    path = os.path.join(data_dir, "odd")
+    rows = device_jobs.device_sessions(spark, path).select("ip", "uuid", "ctype", "ts", "session_id", "start_ts").collect()
+    by_ip = defaultdict(list)
+    by_uuid = defaultdict(list)
+    by_session = defaultdict(list)
+    for r in rows:
+        by_ip[r.ip].append(r)
+        by_session[(r.ip, r.session_id)].append(r)
+        if r.uuid is not None:
+            by_uuid[r.uuid].append(r)
+    got = {(r.ip, r.session_id): (r.start_ts, r.last_event_ts, r.duration_ms, r.events, r.devices)
+           for r in reports.session_summary_device(spark, path).collect()}
+    want = {}
+    for k, rs in by_session.items():
+        last = max(r.ts for r in rs)
+        want[k] = (rs[0].start_ts, last, last - rs[0].start_ts, len(rs), len({r.uuid for r in rs if r.uuid is not None}))
+    assert got == want
+    got = {r.ip: (r.devices, r.lines, r.sessions, r.pc_lines) for r in reports.shared_address_devices(spark, path).collect()}
+    want = {}
+    for ip, rs in by_ip.items():
+        devs = {r.uuid for r in rs if r.uuid is not None}
+        if len(devs) >= 2:
+            want[ip] = (len(devs), len(rs), len({r.session_id for r in rs}),
+                        sum((r.ctype or "").upper() == "PC" for r in rs))
+    assert got == want
+    got = {r.uuid: (r.addresses, r.lines, r.sessions, r.first_ts, r.last_ts)
+           for r in reports.roaming_devices(spark, path).collect()}
+    want = {}
+    for u, rs in by_uuid.items():
+        ips = {r.ip for r in rs}
+        if len(ips) >= 2:
+            want[u] = (len(ips), len(rs), len({(r.ip, r.session_id) for r in rs}), min(r.ts for r in rs),
+                       max(r.ts for r in rs))
+    assert got == want
+    for r in reports.approx_distinct_devices_per_ip(spark, path).collect():
+        exact = len({x.uuid for x in by_ip[r.ip] if x.uuid is not None})
+        assert r.lines == len(by_ip[r.ip])
+        assert abs(r.devices_est - exact) <= 0.05 * exact
