@@ -8,6 +8,7 @@ share a minimum with an item are verified by counting the item's shingles in the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,24 +22,29 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 MINIMA = 48
 SMALLEST = 8
-ITEMS_PER_BLOCK = 50_000
+ITEMS_PER_BLOCK = 10_000
 
 _TIMES = np.random.Generator(np.random.PCG64(48)).integers(1, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BIT_SHIFT = np.uint64(44)
 
 
 class Lookup:
-    """Finds the numbers that belong to 64-bit keys; a table of leading bits turns most other keys away."""
+    """Finds the numbers that belong to 64-bit keys; a table of their last bits turns most other keys away."""
 
     def __init__(self, keys: np.ndarray, numbers: np.ndarray):
         order = np.argsort(keys, kind="stable")
         self.keys, self.numbers = keys[order], numbers[order]
-        self.leading = np.zeros(1 << 20, bool)
-        self.leading[self.keys >> _BIT_SHIFT] = True
+        self.last_bits = np.uint64((16 << len(keys).bit_length()) - 1)
+
+    @cached_property
+    def known(self) -> np.ndarray:
+        """Built where it is used, so that it isn't sent with the keys."""
+        known = np.zeros(int(self.last_bits) + 1, bool)
+        known[self.keys & self.last_bits] = True
+        return known
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``keys`` and the numbers found there; a key with several numbers gives several."""
-        at = np.flatnonzero(self.leading[keys >> _BIT_SHIFT])
+        at = np.flatnonzero(self.known[keys & self.last_bits])
         low = np.searchsorted(self.keys, keys[at], "left")
         counts = np.searchsorted(self.keys, keys[at], "right") - low
         total = np.cumsum(counts)
