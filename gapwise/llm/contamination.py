@@ -82,27 +82,27 @@ class ItemIndex:
         candidates = []
         if self.small:
             at, items = self.small.find(hashes)
-            candidates.append(np.stack([items, np.maximum(at - SMALLEST, 0), at + SMALLEST + 1]))
+            candidates.append(np.stack([items, at, np.full(len(at), SMALLEST), np.full(len(at), SMALLEST + 1)]))
         if self.partitions:
             candidates += self.shared_minima(hashes, rows)
         if not candidates:
             return []
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        items, begins, ends = np.concatenate(candidates, axis=1)
-        order = np.lexsort((ends, begins, items))
-        items, begins, ends = items[order], begins[order], ends[order]
+        items, places, before, after = np.concatenate(candidates, axis=1)
+        order = np.lexsort((after, places, items))
+        items, places, before, after = items[order], places[order], before[order], after[order]
         new = np.ones(len(order), bool)
-        new[1:] = (np.diff(items) != 0) | (np.diff(begins) != 0) | (np.diff(ends) != 0)
-        for item, begin, end in zip(items[new].tolist(), begins[new].tolist(), ends[new].tolist(), strict=True):
-            row = int(np.searchsorted(rows, min(end - 1, (begin + end) // 2), "right")) - 1
-            begin, end = max(begin, rows[row]), min(end, rows[row + 1])
+        new[1:] = (np.diff(items) != 0) | (np.diff(places) != 0) | (np.diff(after) != 0)
+        for item, place, back, ahead in zip(*(x[new].tolist() for x in (items, places, before, after)), strict=True):
+            row = int(np.searchsorted(rows, place, "right")) - 1
+            begin, end = max(place - back, rows[row]), min(place + ahead, rows[row + 1])
             share = np.isin(self.sets[item], hashes[begin:end]).sum() / len(self.sets[item])
             if share >= least and share > best.get((row, item), (0.0,))[0]:
                 best[row, item] = (float(share), int(begin - rows[row]), int(end - begin))
         return [(row, int(item), *x) for (row, item), x in best.items()]
 
     def shared_minima(self, hashes: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
-        """Windows of each partition's width that share at least one minimum with an item."""
+        """Items and the windows that share a minimum with them, each as a place and the shingles before and after it."""
         step = 2 * SMALLEST
         cells, cell_rows = cut(rows, step)
         found = []
@@ -119,7 +119,7 @@ class ItemIndex:
                 inner = np.flatnonzero(inner)
                 joined[inner] = np.minimum(minima[inner], minima[inner + 1])
                 at, items = lookups[number].find(joined)
-                found.append(np.stack([items, starts[at], starts[at] + 2 * width]))
+                found.append(np.stack([items, starts[at], np.zeros(len(at), np.int64), np.full(len(at), 2 * width)]))
         return found
 
 
