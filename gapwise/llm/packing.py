@@ -11,6 +11,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -66,6 +67,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """Kept by a worker process from task to task."""
+    return WordIds(tokenizer_json)
+
+
 class Packer:
     """Bounded-space best fit over windows of ``size`` tokens.
 
@@ -147,7 +154,7 @@ def pack(docs: DataFrame, tokenizer_file: str, windows: int = 32, size: int = SE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = WordIds(tokenizer_json)
+        words = word_ids(tokenizer_json)
         packer = Packer(size, windows, first_sequence=TaskContext.get().partitionId() << 33)
 
         def rows() -> pa.RecordBatch:
