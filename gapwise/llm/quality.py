@@ -180,6 +180,14 @@ def rate(docs: DataFrame, tail: float = TAIL) -> DataFrame:
     return judge(measured, tail).select("doc_id", *MEASURES, "base_failed", "kept", "distance")
 
 
+def drop_rejected(docs: DataFrame, tail: float = TAIL) -> DataFrame:
+    """``docs`` without the rows that ``rate`` doesn't keep; all columns stay."""
+    key = F.xxhash64("doc_id", "text", "lang", "source")
+    measured = checkpointed(with_measures(docs.select(key.alias("row_key"), "lang", "source", "text")))
+    rejected = judge(measured, tail).filter(~F.col("kept")).select("row_key")
+    return docs.withColumn("row_key", key).join(rejected, "row_key", "left_anti").select(*docs.columns)
+
+
 def rate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdicts of the documents."""
     return rate(read_table(spark, folder, "documents"))
