@@ -26,16 +26,29 @@ SHARD_BYTES = 2 << 20
 _TABLE = np.random.Generator(np.random.PCG64(400)).integers(1, 2**63, 256, dtype=np.uint64)
 
 
+def anchor_hashes(text: bytes) -> np.ndarray:
+    up, down = powers(len(text) + 1)
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum(_TABLE[np.frombuffer(text, np.uint8)] * up[:-1], out=sums[1:])
+    return mix((sums[ANCHOR:] - sums[:-ANCHOR]) * down[: len(sums) - ANCHOR])
+
+
+def name_counts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The names in a text, with 2 for those whose substring it holds at several places, which may lie in one run."""
+    names = np.unique(named_runs(text)[0])
+    if not len(names):
+        return names, names
+    hashes = np.sort(anchor_hashes(text))
+    return names, 1 + np.isin(names, hashes[1:][hashes[1:] == hashes[:-1]].view(np.int64)).astype(np.int64)
+
+
 def named_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of string starts with one name: the names, first starts, and ends of the runs."""
     width = LENGTH - ANCHOR + 1
     if len(text) < LENGTH:
         none = np.zeros(0, np.int64)
         return none, none, none
-    up, down = powers(len(text) + 1)
-    sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum(_TABLE[np.frombuffer(text, np.uint8)] * up[:-1], out=sums[1:])
-    hashes = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * down[: len(sums) - ANCHOR])
+    hashes = anchor_hashes(text)
     padded = np.full(-(-len(hashes) // width) * width, np.iinfo(np.uint64).max, np.uint64)
     padded[: len(hashes)] = hashes
     cells = padded.reshape(-1, width)
@@ -56,7 +69,7 @@ def named_texts(texts: DataFrame) -> DataFrame:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 if key not in seen:
                     seen.add(key)
-                    names, counts = np.unique(named_runs(text.as_py().encode())[0], return_counts=True)
+                    names, counts = name_counts(text.as_py().encode())
                     if len(names):
                         yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(counts)], names=["name", "n"])
 

@@ -62,6 +62,7 @@ def suffix_array(text: np.ndarray, symbols: int | None = None) -> np.ndarray:
     """Starts of all suffixes in order.  ``text`` holds small integers and ends with its only 0."""
     if len(text) < 3:
         return np.arange(len(text))[::-1].copy()
+    text = text.astype(np.uint16 if text.max() < 1 << 16 else np.int32)  # short integers are sorted by radix
     small = smaller_than_next(text)
     leftmost = np.flatnonzero(small[1:] & ~small[:-1]) + 1
     sizes = np.bincount(text, minlength=symbols or 0)
