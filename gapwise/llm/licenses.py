@@ -51,7 +51,7 @@ def canonical_lines(text: Column) -> Column:
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
     for variant, usual in SPELLINGS:
         plain = F.replace(plain, F.lit(variant), F.lit(usual))
-    lines = F.transform(F.split(plain, "\n"), F.trim)
+    lines = F.transform(F.split(plain, "\n"), lambda line: F.trim(line))
     owner = r"^(c |copyright (c |\d))"
     return F.filter(lines, lambda line: (line != "") & ~line.rlike(owner))
 
