@@ -45,12 +45,14 @@ def _field(obj: Column, name: str) -> Column:
 def parse_object(text: Column) -> Column:
     """VARIANT holding the JSON object in ``text``, or null unless the whole text is one JSON object.
 
-    JSON white space around the object is allowed.
+    JSON white space around the object is allowed.  The text is parsed inside an array and inside an object:
+    what follows the object could close one of them early, but not both.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     first = F.variant_get(wrapped, "$[0]", "variant")
     one_object = (first.isNotNull()
                   & F.variant_get(wrapped, "$[1]", "variant").isNull()
+                  & F.try_parse_json(F.concat(F.lit('{"m":'), text, F.lit("}"))).isNotNull()
                   & F.schema_of_variant(first).startswith("OBJECT"))
     return F.when(one_object, first)
 

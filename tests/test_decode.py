@@ -107,3 +107,14 @@ def test_landed_device_lines(spark, data_dir):
     assert got_q == want_q
     sessions = device_jobs.device_session_job(spark, path).count()
     assert sessions + len(got_q) == len(raw)
+
+
+def test_what_follows_the_object_is_malformed(spark):
+    """The messages are broken on purpose."""
+    from pyspark.sql import functions as F
+
+    from gapwise.functions.json_decode import parse_object
+
+    texts = ['{"a":1}]x', '{"a":1}}x', '{"a":1}],[{"b":2}', '{"a":1} {"b":1}', '{"a":1},"n":{"b":1}', ' {"a":1} ']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r.i for r in rows.filter(parse_object(F.col("t")).isNotNull()).collect()] == [5]
