@@ -58,13 +58,5 @@ class GapPolicy:
         """The gap the event would get with the latch on: the largest it can get."""
         return F.when(self.is_closing(event), F.lit(self.short_gap_ms)).otherwise(F.lit(self.long_gap_ms))
 
-    # Plain-Python form of the same policy, used by the streaming state processor.
-    def gap_py(self, event: str, latched: bool) -> int:
-        if event in self.opening_types:
-            return self.long_gap_ms
-        if event in self.closing_types:
-            return self.short_gap_ms
-        return self.long_gap_ms if latched else self.short_gap_ms
-
 
 DEFAULT_POLICY = GapPolicy()

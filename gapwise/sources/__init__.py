@@ -1 +1 @@
-"""Sources: landed tables, text/JSON-lines input, Kafka and the order generator."""
+"""Sources: landed tables, text and JSON-lines input, and Kafka."""
