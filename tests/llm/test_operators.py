@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -88,6 +89,21 @@ def test_licences_in_whole_texts_and_lines(spark):
     assert found == {(1, "MIT", 0), (2, "MIT", 2)}
 
 
+def test_full_licences_under_any_title_and_owner(spark):
+    """The owners are made up for the test."""
+    full = {}
+    for name, text in licenses.full_texts():
+        full.setdefault(name, text.split("\n\n", 1)[1])
+    heads = ["", "The MIT License (MIT)\n\nCopyright © 2020 A. Person\n\n", "© 2020 A. Person\n", "(c) A. Person 2020\nAll rights reserved.\n", "Copyright The Example Authors\n\n"]
+    rows = [("MIT", head + full["MIT"]) for head in heads]
+    for name, text in full.items():
+        parts = re.split(r"\n\s*\n", text)
+        rows += [(name, "\n\n".join(p if re.search(r"(?i)copyright (\(c\)|©|\[)", p) else textwrap.fill(p, width) for p in parts)) for width in (60, 71, 9999)]
+    rows += [("BSD-3-Clause", full["BSD-3-Clause"].replace("the copyright holder nor", "Example Inc. nor"))]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(t for _, t in rows)), "doc_id long, text string")).filter("line = 0")
+    assert sorted((r.doc_id, r.license) for r in found.collect()) == [(i, name) for i, (name, _) in enumerate(rows)]
+
+
 def test_language_backs_off_to_letter_groups():
     model = language.LanguageModel([("en", "thing", 5), ("en", "the", 9), ("de", "schön", 5), ("de", "und", 9)], {"en": 14, "de": 14})
     assert model.predictor.predict("the things")[0] == "en" and model.predictor.predict("schöner")[0] == "de"
