@@ -1,7 +1,8 @@
 """Personal data and secrets in texts: fixed patterns, and a trained character tagger that adds what they miss.
 
-Every kind of span holds a digit or an at sign, so the tagger reads the surroundings of all of these, in
-overlapping windows; each character takes its label from the window in which it lies most central.
+The fixed patterns need a digit or an at sign; a password or an address written out in words has neither.  So the
+tagger reads whole texts, in overlapping windows; each character takes its label from the window in which it lies
+most central.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ SECRET = re.compile(r"""(?i)\b(?:password|passwd|secret|token|api_?key)\s{0,3}[=
 SIGN = re.compile("[0-9@]")
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
-WINDOW, STRIDE, AROUND = 64, 32, 24
+WINDOW, STRIDE = 64, 32
+MARGIN = (WINDOW - STRIDE) // 2
+WINDOWS_AT_ONCE = 512
+LETTERS = str.maketrans("0123456789", "oizeasgtbq")
 
 
 class Span(NamedTuple):
@@ -67,65 +71,103 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
-def regions(text: str) -> list[tuple[int, int]]:
-    """Merged surroundings of all digits and at signs."""
-    out: list[tuple[int, int]] = []
-    for m in SIGN.finditer(text):
-        begin, end = max(0, m.start() - AROUND), min(len(text), m.end() + AROUND)
-        if out and begin <= out[-1][1]:
-            out[-1] = (out[-1][0], end)
-        else:
-            out.append((begin, end))
-    return out
-
-
-def window_starts(begin: int, end: int) -> range:
-    return range(begin, max(begin + 1, end - WINDOW + STRIDE), STRIDE)
-
-
-def windows_of(text: str) -> tuple[list[int], np.ndarray]:
-    """Starts and character classes of the windows over a text's regions, padded with class 0."""
-    starts = [s for region in regions(text) for s in window_starts(*region)]
-    out = np.zeros((len(starts), WINDOW), np.int64)
-    for row, s in enumerate(starts):
-        piece = character_classes(text[s : s + WINDOW])
-        out[row, : len(piece)] = piece
-    return starts, out
-
-
-def merged_labels(starts: list[int], labels: np.ndarray) -> list[Span]:
-    """Spans of equal labels, each character's taken from the window whose middle is nearest."""
-    best: dict[int, tuple[int, int]] = {}
-    for s, row in zip(starts, labels, strict=True):
-        for i, label in enumerate(row.tolist()):
-            off = abs(2 * i + 1 - WINDOW)
-            if s + i not in best or off < best[s + i][0]:
-                best[s + i] = (off, label)
-    spans: list[Span] = []
-    for at in sorted(best):
-        if label := best[at][1]:
-            if spans and spans[-1].end == at and spans[-1].kind == label - 1:
-                spans[-1] = spans[-1]._replace(end=at + 1)
-            else:
-                spans.append(Span(at, label - 1, at + 1))
-    return spans
+def window_count(text: str) -> int:
+    return max(1, -(-len(text) // STRIDE) - 1)
+
+
+def windows_of(text: str, first: int, last: int) -> np.ndarray:
+    """Character classes of a text's windows ``first`` to ``last``, the last left out, padded with class 0."""
+    classes = character_classes(text[first * STRIDE : (last + 1) * STRIDE])
+    padded = np.zeros((last - first + 1) * STRIDE, np.int64)
+    padded[: len(classes)] = classes
+    return np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[::STRIDE]
+
+
+def character_labels(texts: list[str], tagger: Tagger) -> list[np.ndarray]:
+    """The label of each character of each text; short texts are read together."""
+    counts = [window_count(t) for t in texts]
+    out = [np.zeros((n + 1) * STRIDE, np.uint8) for n in counts]
+    waiting: list[tuple[int, int, int]] = []
+
+    def read() -> None:
+        labels, at = tagger.decode(np.concatenate([windows_of(texts[i], a, b) for i, a, b in waiting])), 0
+        for i, first, last in waiting:
+            own = labels[at : at + last - first]
+            at += last - first
+            out[i][first * STRIDE + MARGIN : last * STRIDE + MARGIN] = own[:, MARGIN : MARGIN + STRIDE].ravel()
+            if first == 0:
+                out[i][:MARGIN] = own[0, :MARGIN]
+            if last == counts[i]:
+                out[i][-MARGIN:] = own[-1, -MARGIN:]
+        waiting.clear()
+
+    room = WINDOWS_AT_ONCE
+    for i, count in enumerate(counts):
+        first = 0
+        while first < count:
+            last = min(count, first + room)
+            waiting.append((i, first, last))
+            room -= last - first
+            first = last
+            if not room:
+                read()
+                room = WINDOWS_AT_ONCE
+    if waiting:
+        read()
+    return [labels[: len(t)] for labels, t in zip(out, texts, strict=True)]
+
+
+def label_spans(labels: np.ndarray) -> list[Span]:
+    """Runs of equal labels other than 0."""
+    edges = np.flatnonzero(np.diff(labels, prepend=0, append=0)).tolist()
+    return [Span(a, int(labels[a]) - 1, b) for a, b in zip(edges, edges[1:]) if labels[a]]
+
+
+def training_spans(text: str) -> list[Span]:
+    """Spans of the patterns, and named secrets that touch none of them."""
+    spans = pattern_spans(text)
+    named = [Span(m.start(1), len(KINDS) - 1, m.end(1)) for m in SECRET.finditer(text)]
+    return sorted(spans + [n for n in named if all(n.end <= s.start or s.end <= n.start for s in spans)])
+
+
+def written_out(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
+    """The text with its e-mail addresses in words and its secrets without digits, and where the spans are then."""
+    parts, moved, at, size = [], [], 0, 0
+    for span in spans:
+        if span.start < at:
+            continue
+        own = text[span.start : span.end]
+        if KINDS[span.kind] == "email":
+            own = own.replace("@", " at ").replace(".", " dot ")
+        elif KINDS[span.kind] == "secret":
+            own = own.translate(LETTERS)
+        size += span.start - at
+        moved.append(Span(size, span.kind, size + len(own)))
+        parts += [text[at : span.start], own]
+        size, at = size + len(own), span.end
+    return "".join(parts) + text[at:], moved
 
 
 def labelled_windows(texts: list[str], most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Training windows with the labels of the patterns and of named secrets."""
-    windows, labels = [], []
+    """Training windows: those with labels, as they are and written out, and for each another one of its text."""
+    windows, labels, size = [np.zeros((0, WINDOW), np.int64)], [np.zeros((0, WINDOW), np.int64)], 0
     for text in texts:
-        marks = np.zeros(len(text) + WINDOW, np.int64)
-        for m in SECRET.finditer(text):
-            marks[m.start(1) : m.end(1)] = len(KINDS)
-        for span in pattern_spans(text):
-            marks[span.start : span.end] = span.kind + 1
-        starts, found = windows_of(text)
-        windows.append(found)
-        labels += [marks[s : s + WINDOW] for s in starts]
-        if len(labels) >= most:
+        spans = training_spans(text)
+        for version, own in ((text, spans), written_out(text, spans)) if spans else ():
+            count = window_count(version)
+            marks = np.zeros((count + 1) * STRIDE, np.int64)
+            for span in own:
+                marks[span.start : span.end] = span.kind + 1
+            found = np.lib.stride_tricks.sliding_window_view(marks, WINDOW)[::STRIDE]
+            held = found.any(axis=1)
+            plain = np.flatnonzero(~held)
+            chosen = np.concatenate([np.flatnonzero(held), plain[:: max(1, len(plain) // int(held.sum()))]])
+            windows.append(windows_of(version, 0, count)[chosen])
+            labels.append(found[chosen])
+            size += len(chosen)
+        if size >= most:
             break
-    return (np.concatenate(windows)[:most], np.stack(labels)[:most]) if labels else (np.zeros((0, WINDOW), np.int64),) * 2
+    return np.concatenate(windows)[:most], np.concatenate(labels)[:most]
 
 
 def train(docs: DataFrame, most_docs: int = 2000, most_windows: int = 2000) -> Tagger | None:
@@ -151,15 +193,8 @@ def all_spans(texts: list[str], tagger: Tagger | None) -> list[tuple[list[Span],
     if tagger is None:
         return [(b, b) for b in base]
     out = []
-    for text, spans in zip(texts, base, strict=True):
-        added = []
-        if SIGN.search(text):
-            starts, windows = windows_of(text)
-            labels = np.concatenate([tagger.decode(windows[i : i + 2048]) for i in range(0, len(windows), 2048)])
-            for span in merged_labels(starts, labels):
-                apart = all(span.end <= b.start or b.end <= span.start for b in spans)
-                if apart and span.end - span.start >= 7 and SIGN.search(text, span.start, span.end):
-                    added.append(span)
+    for spans, labels in zip(base, character_labels(texts, tagger), strict=True):
+        added = [s for s in label_spans(labels) if s.end - s.start >= 7 and all(s.end <= b.start or b.end <= s.start for b in spans)]
         out.append((spans, sorted(spans + added)))
     return out
 

@@ -121,15 +121,57 @@ class Tagger:
                     self.p[k] = (self.p[k] - rate * mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
         return float(np.mean(losses)) if losses else 0.0
 
+    def scores(self, windows: np.ndarray) -> np.ndarray:
+        """The emissions alone, as (place, label, window)."""
+        count, length = windows.shape
+        out = np.empty((length, len(self.p["out_bias"]), count), np.float32)
+        out[:] = self.p["out_bias"][:, None]
+        embedding, half = self.p["embedding"].T.copy(), np.repeat(np.float32([0.5, 1]), [3 * HIDDEN, HIDDEN])
+        for side, weights, places in (("ahead", self.p["out"][:HIDDEN], range(length)), ("back", self.p["out"][HIDDEN:], reversed(range(length)))):
+            both = np.concatenate([self.p[f"{side}_own"], self.p[f"{side}_in"], self.p[f"{side}_bias"][None]])
+            both, to_labels = np.ascontiguousarray((both * half).T), np.ascontiguousarray(weights.T)
+            state, c = np.zeros((HIDDEN + EMBEDDING + 1, count), np.float32), np.zeros((HIDDEN, count), np.float32)
+            state[-1] = 1
+            for t in places:
+                state[HIDDEN:-1] = embedding[:, windows[:, t]]
+                z = both @ state
+                np.tanh(z, out=z)
+                gates = z[: 3 * HIDDEN]
+                gates *= 0.5
+                gates += 0.5
+                c *= gates[HIDDEN : 2 * HIDDEN]
+                c += gates[:HIDDEN] * z[3 * HIDDEN :]
+                np.multiply(gates[2 * HIDDEN :], np.tanh(c), out=state[:HIDDEN])
+                out[t] += to_labels @ state[:HIDDEN]
+        return out
+
+    def may_hold_spans(self, scores: np.ndarray) -> np.ndarray:
+        """False for windows in which no run of other labels can score better than plain text throughout."""
+        moves = self.p["moves"] - self.p["moves"][0, 0]
+        enter, stay, leave = moves[0, 1:].max(), moves[1:, 1:].max(), moves[1:, 0].max()
+        gain = scores[:, 1:].max(axis=1) - scores[:, 0]
+        run = gain[0]
+        best = run + leave
+        for t in range(1, len(gain)):
+            run = gain[t] + np.maximum(run + stay, enter)
+            best = np.maximum(best, run + leave)
+        return np.maximum(best, run) > -1e-3
+
     def decode(self, windows: np.ndarray) -> np.ndarray:
         """The most likely label sequence of each window."""
-        scores, _ = self.emissions(windows)
+        scores, out = self.scores(windows), np.zeros(windows.shape, np.uint8)
+        chosen = np.flatnonzero(self.may_hold_spans(scores))
+        if len(chosen):
+            out[chosen] = self.best_paths(scores[:, :, chosen].transpose(0, 2, 1))
+        return out
+
+    def best_paths(self, scores: np.ndarray) -> np.ndarray:
         best, came = scores[0], []
         for t in range(1, len(scores)):
             paths = best[:, :, None] + self.p["moves"]
             came.append(paths.argmax(axis=1))
             best = paths.max(axis=1) + scores[t]
-        labels, rows = [best.argmax(axis=1)], np.arange(len(windows))
+        labels, rows = [best.argmax(axis=1)], np.arange(len(best))
         for back in reversed(came):
             labels.append(back[rows, labels[-1]])
         return np.stack(labels[::-1], axis=1)

@@ -120,6 +120,22 @@ def test_personal_data_patterns_and_mask():
     assert personal_data.mask(text, spans) == "mail <email><email>, ip <ip> 300.1.1.1, card <card>, call <phone>."
 
 
+def test_personal_data_without_digits(spark):
+    """The passwords and addresses are made up for the test."""
+    draw = np.random.default_rng(5)
+
+    def word(n: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:
+        return "".join(draw.choice(list(letters), n))
+
+    rows = [(i, f'{prose(i, 30)} password = "{word(16, "abcdefghijklmnopqrstuvwxyz0123456789")}" {prose(i + 900, 30)} {word(6)}@{word(7)}.com {prose(i + 1800, 20)}') for i in range(300)]
+    tagger = personal_data.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    text = f'{prose(7000, 40)} password = "correcthorsebattery" {prose(7001, 40)} someone at example dot com {prose(7002, 40)}'
+    (base, spans), (_, plain) = personal_data.all_spans([text, prose(7003, 400)], tagger)
+    masked = personal_data.mask(text, spans)
+    assert not base and not plain
+    assert "correcthorse" not in masked and "example dot" not in masked and len(masked) > 650
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "<p>ü</p>\r\n\r\nWARC/1.1\r\n" * 100
     rows = [(1, "u1", big), (2, "u2", big), (3, None, None), (4, "u\n4", "small"), (None, "u5", big)]
