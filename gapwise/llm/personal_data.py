@@ -25,8 +25,10 @@ FRESH_EMAIL = re.compile(rf"(?<!{LOCAL}){EMAIL.pattern}")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-SECRET = re.compile(r"""(?i)\b(?:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}["']?([^\s"']{8,200})""")
+SECRET = re.compile(r"""\b(?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}["']?([^\s"']{8,200})""")
 SIGN = re.compile("[0-9@]")
+# Holds for each text with a span of these, and few others, in the regular expressions of Python and of Java.
+LIKELY = "|".join([r"@[A-Za-z0-9-]+\.[A-Za-z0-9-]", r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", r"[0-9](?:[ -]?[0-9]){13}", r"\+[0-9][ ().0-9-]{8,}[0-9]", SECRET.pattern])
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
 WINDOW, STRIDE = 64, 32
@@ -148,8 +150,11 @@ def written_out(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
     return "".join(parts) + text[at:], moved
 
 
-def labelled_windows(texts: list[str], most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Training windows: those with labels, as they are and written out, and for each another one of its text."""
+def labelled_windows(texts: list[str], most: int, most_of_text: int = 32) -> tuple[np.ndarray, np.ndarray]:
+    """Training windows: those with labels, as they are and written out, and for each another one of its text.
+
+    At most ``most`` windows, and at most ``most_of_text`` of each version of a text, spread over it.
+    """
     windows, labels, size = [np.zeros((0, WINDOW), np.int64)], [np.zeros((0, WINDOW), np.int64)], 0
     for text in texts:
         spans = training_spans(text)
@@ -160,8 +165,8 @@ def labelled_windows(texts: list[str], most: int) -> tuple[np.ndarray, np.ndarra
                 marks[span.start : span.end] = span.kind + 1
             found = np.lib.stride_tricks.sliding_window_view(marks, WINDOW)[::STRIDE]
             held = found.any(axis=1)
-            plain = np.flatnonzero(~held)
-            chosen = np.concatenate([np.flatnonzero(held), plain[:: max(1, len(plain) // int(held.sum()))]])
+            half = min(int(held.sum()), most_of_text // 2)
+            chosen = np.concatenate([x[np.linspace(0, len(x) - 1, min(len(x), half)).astype(int)] for x in (np.flatnonzero(held), np.flatnonzero(~held))])
             windows.append(windows_of(version, 0, count)[chosen])
             labels.append(found[chosen])
             size += len(chosen)
@@ -171,14 +176,18 @@ def labelled_windows(texts: list[str], most: int) -> tuple[np.ndarray, np.ndarra
 
 
 def train(docs: DataFrame, most_docs: int = 2000, most_windows: int = 2000) -> Tagger | None:
-    """A tagger learnt from labelled spans in about ``most_docs`` texts with digits, drawn by a hash of the text.
+    """A tagger learnt from labelled spans in at most ``most_docs`` different texts that hold some, the first by a hash.
 
-    None if they hold no labelled span.
+    Reads the first million characters of each and stops at ``most_windows`` windows.  None if no text holds a
+    labelled span.
     """
-    texts = docs.filter(F.col("text").rlike("[0-9@]")).select("text")
-    share = min(1.0, most_docs / max(1, texts.count()))
     near = F.substring("text", 1, 1 << 20)  # bounds a training text, not what is tagged
-    drawn = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))).select(near.alias("text"), F.xxhash64("text").alias("key")).distinct()
+    texts = docs.select(near.alias("text"), F.xxhash64("text").alias("key"))
+    likely = F.col("text").rlike(LIKELY)
+    last = texts.filter(likely).select("key").distinct().orderBy("key").limit(most_docs).agg(F.max("key")).first()[0]
+    if last is None:
+        return None
+    drawn = texts.filter(F.col("key") <= last).filter(likely).distinct()
     windows, labels = labelled_windows([r.text for r in drawn.orderBy("key").toLocalIterator()], most_windows)
     if not labels.any():
         return None

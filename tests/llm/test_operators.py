@@ -136,6 +136,14 @@ def test_personal_data_without_digits(spark):
     assert "correcthorse" not in masked and "example dot" not in masked and len(masked) > 650
 
 
+def test_tagger_learns_where_personal_data_is_rare(spark):
+    """The addresses are made up for the test."""
+    rows = [(i, f"{prose(i, 8)} {i}" + (f" a{i}@example.com" if i % 300 == 0 else "")) for i in range(3000)]
+    assert personal_data.train(spark.createDataFrame(rows, "doc_id long, text string"), most_docs=10) is not None
+    windows, labels = personal_data.labelled_windows(["10.0.0.1 " * 5000, "mail a@example.com"], 2000)
+    assert len(windows) <= 100 and (labels == 1).any()
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "<p>ü</p>\r\n\r\nWARC/1.1\r\n" * 100
     rows = [(1, "u1", big), (2, "u2", big), (3, None, None), (4, "u\n4", "small"), (None, "u5", big)]
