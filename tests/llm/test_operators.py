@@ -82,6 +82,14 @@ def test_passages_pair_the_shared_part(docs):
     assert {5, 6, 7, 9} <= found and not found & {1, 2, 3, 4, 11, 12}
 
 
+@pytest.mark.parametrize(("parts", "between"), [(2, 40), (5, 9)])
+def test_passages_at_one_distance_are_all_found(spark, parts, between):
+    """A template of passages of sixty words, filled in twice with other words between them."""
+    rows = [(k, " ".join(f"{prose(100 + i, 60)} {prose(1000 * k + i, between)}" for i in range(parts))) for k in (1, 2)]
+    found = passages.find_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.first_word, r.n_words) for r in found) == [(i * (60 + between), 60) for i in range(parts)]
+
+
 def test_licences_in_whole_texts_and_lines(spark):
     mit = next(t for n, t in licenses.NOTICES if n == "MIT" and len(t) > 500)
     rows = [(1, mit.upper().replace("LICENSE", "LICENCE").replace("\n\n", "\n\nCopyright (c) 2020 A. Person\n\n", 1)), (2, "text\nreleased under the MIT licence"), (3, None), (4, "")]
