@@ -12,6 +12,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -196,9 +197,12 @@ def unpack_head(data: bytes, step: int = 1 << 12) -> bytes:
     unpack, parts = zlib.decompressobj(31), []
     try:
         for at in range(0, len(data), step):
+            before = unpack.copy()
             parts.append(unpack.decompress(data[at : at + step]))
     except zlib.error:
-        pass
+        with suppress(zlib.error):  # the step with the damage again, in single bytes
+            for i in range(at, min(at + step, len(data))):
+                parts.append(before.decompress(data[i : i + 1]))
     return b"".join(parts)
 
 

@@ -174,3 +174,12 @@ def test_salvage_passes_over_damage():
     members[1] = members[1][:12] + b"\xff" * 20 + members[1][32:]
     found = list(warc.salvage(b"".join(members)))
     assert [x.record_id for x in found if x.problem is None] == ["<r1>", "<r3>"] and any(x.problem for x in found)
+
+
+def test_salvage_keeps_records_before_damage_in_a_small_member():
+    """The archive is damaged on purpose."""
+    records = [b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <r%d>\r\nContent-Length: 300\r\n\r\n%s\r\n\r\n" % (n, prose(n, 50).encode() + b"x") for n in range(6)]
+    packed = gzip.compress(b"".join(records))
+    damaged = packed[:-60] + b"\xff" * 40 + packed[-20:]
+    found = [x.record_id for x in warc.salvage(damaged) if x.problem is None]
+    assert len(packed) < 4096 and found[:5] == [f"<r{n}>" for n in range(5)]
