@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gapwise.llm.tables import checkpointed, read_table
 
 FAMILY = 20
-SHARD = 200 * FAMILY
+SHARD = 50 * FAMILY
 WORDS = r"[^\x20\x09-\x0D]+"
 ROOT = bytes(16)
 
@@ -196,7 +196,7 @@ def build_trie(conversations: DataFrame) -> DataFrame:
     Columns: conv_id (the smallest member), depth, parent_conv_id, n_convs, n_children, n_leaves, saved_tokens and
     ends_sha256, the digest of the sorted ids that end at the node.  Turns with equal or no number are taken in an
     order that their content fixes, null numbers first; repeated rows are turns of their own.  An empty table gives
-    no rows.  A task holds a shard of 4,000 ids at a time, in a few dozen bytes a turn.
+    no rows.  A task holds a shard of 1,000 ids at a time, in a few dozen bytes a turn.
     """
     turns = turn_rows(conversations)
     seen = turns.groupBy("shard").applyInArrow(seen_nodes, SEEN)
