@@ -43,6 +43,12 @@ def topic_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "topic_messages", ["msg_partition", "msg_offset", "msg_time", "msg_value"])
 
 
+def topic_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw topic records as an at-least-once reader delivered them, some more than once."""
+    return read_table(spark, folder, "topic_deliveries",
+                      ["delivery_id", "delivered_at", "topic", "msg_partition", "msg_offset", "msg_time", "msg_value"])
+
+
 def device_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the device JSON-lines files: file name, line number, text."""
     return read_table(spark, folder, "device_lines", DEVICE_LINE_COLUMNS)

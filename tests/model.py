@@ -52,41 +52,48 @@ def run_rule(events, short=SHORT, long=LONG, opening=("CIN",), closing=("COUT",)
 def simulate_stream(batches, late="keep", delay=5000, short=SHORT, long=LONG, opening=("CIN",), closing=("COUT",)):
     """The streaming rule over micro-batches, step by step.
 
-    ``batches``: list of lists of event dicts (key, ts, event, order).  The
-    watermark of a batch is the largest ts of earlier batches' sessionized
-    events minus ``delay``; before a batch, stored sessions whose deadline is
-    below it are discarded; with ``late='drop'`` events below it are dropped.
-    Returns ({id(event): (session_id, start, expire, seq)}, closed sessions).
+    ``batches``: list of lists of event dicts (key, ts, event, order, base optional).  The watermark of a batch is the
+    largest ts of earlier batches' sessionized events minus ``delay``; before a batch, stored sessions whose deadline
+    is below it are discarded; with ``late='drop'`` events below it are dropped.  After the last batch, sessions are
+    discarded once more by the final watermark.
+
+    Returns ({id(event): (session_id, start, expire, seq)}, closed sessions, batch figures).  A closed session is
+    (key, id, start, last event, events, deadline, batch, why); a batch's figures are (watermark, events, late, discarded).
     """
-    state, out, closed, top = {}, {}, [], None
-    for batch in batches:
+    state, out, closed, figures, top = {}, {}, [], [], None
+
+    def close(key, i, why):
+        s = state.pop(key)
+        closed.append((key, s["id"], s["start"], s["max"], s["seq"], s["expire"], i, why))
+
+    def discard(wm, i):
+        old = [k for k in state if wm is not None and state[k]["expire"] < wm]
+        for key in old:
+            close(key, i, "deadline")
+        return len(old)
+
+    for i, batch in enumerate(batches):
         wm = None if top is None else top - delay
-        if wm is not None:
-            for key in list(state):
-                if state[key]["expire"] < wm:
-                    closed.append((key, state.pop(key)))
-        by_key = defaultdict(list)
-        for e in batch:
-            if late == "drop" and wm is not None and e["ts"] < wm:
+        gone = discard(wm, i)
+        figures.append((wm, len(batch), sum(wm is not None and e["ts"] < wm for e in batch), gone))
+        for e in sorted(batch, key=lambda e: e["order"]):
+            key, ts = e["key"], e["ts"]
+            if late == "drop" and wm is not None and ts < wm:
                 continue
-            by_key[e["key"]].append(e)
-        for key, rows in by_key.items():
-            rows.sort(key=lambda e: e["order"])
-            for e in rows:
-                s = state.get(key)
-                ts = e["ts"]
-                if s is None or ts > s["expire"]:
-                    s = {"id": f"{key}_{ts}", "start": ts, "seq": 1, "latch": False}
-                    state[key] = s
-                else:
-                    s["seq"] += 1
-                if e["event"] in opening:
-                    gap, s["latch"] = long, True
-                elif e["event"] in closing:
-                    gap = short
-                else:
-                    gap = long if s["latch"] else short
-                s["expire"] = ts + gap
-                out[id(e)] = (s["id"], s["start"], s["expire"], s["seq"])
-                top = ts if top is None else max(top, ts)
-    return out, closed
+            if key in state and ts > state[key]["expire"]:
+                close(key, i, "next session")
+            s = state.setdefault(key, {"id": f"{e.get('base', key)}_{ts}".replace("None_", "null_"), "start": ts, "seq": 0, "latch": False, "max": ts})
+            s["seq"] += 1
+            s["max"] = max(s["max"], ts)
+            if e["event"] in opening:
+                gap, s["latch"] = long, True
+            elif e["event"] in closing:
+                gap = short
+            else:
+                gap = long if s["latch"] else short
+            s["expire"] = ts + gap
+            out[id(e)] = (s["id"], s["start"], s["expire"], s["seq"])
+            top = ts if top is None else max(top, ts)
+    if top is not None:
+        discard(top - delay, len(batches))
+    return out, closed, figures
