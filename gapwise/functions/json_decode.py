@@ -9,11 +9,14 @@ instead of being ignored.
 Field rules, shared by the user and the device messages:
 
 * text fields keep their text exactly; a JSON number or boolean becomes its
-  JSON text; an object or array there makes the message malformed;
+  JSON text as written (``1.50`` stays ``1.50``, digits are never rounded);
+  an object or array there makes the message malformed;
 * ``ts`` is a JSON integer, a number with a fraction, or a numeric string,
   truncated toward zero; any other string or kind is malformed;
 * a ``ts`` outside the years 0001-9999 (UTC) is out of range;
-* absent and JSON-null fields are null; unknown fields are ignored.
+* absent and JSON-null fields are null; unknown fields are ignored;
+* a message that names a field twice is malformed: neither value is surely
+  the right one.
 """
 
 from __future__ import annotations
@@ -30,7 +33,10 @@ DEVICE_TEXT_FIELDS = ("ip", "uuid", "ctype", "log_name")
 
 # A numeric string: optional sign, digits with an optional fraction, optional exponent.
 _NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
+# A number as a JSON value, and before it whole strings and anything else that holds no digit.  Each match starts where
+# the one before ended, so nothing inside a string is ever taken for a number; no part of the pattern backtracks.
+_JSON_NUMBER = (r'\G((?:[^"0-9\-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+                r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?[0-9]++)?+)(?=[ \t\r\n]*+[,}\]])')
 
 REASON_MALFORMED = "malformed"
 REASON_MISSING_KEY = "missing_key"
@@ -42,6 +48,11 @@ def _field(obj: Column, name: str) -> Column:
     return F.variant_get(obj, f"$.{name}", "variant")
 
 
+def numbers_as_text(json: Column) -> Column:
+    """The JSON text with every number value put in quotes, so that parsing keeps it as it was written."""
+    return F.regexp_replace(json, _JSON_NUMBER, '$1"$2"')
+
+
 def parse_object(text: Column) -> Column:
     """VARIANT holding the JSON object in ``text``, or null unless the whole text is one JSON object.
 
@@ -61,13 +72,6 @@ def _is_container(kind: Column) -> Column:
     return kind.startswith("OBJECT") | kind.startswith("ARRAY")
 
 
-def _is_numeric(kind: Column) -> Column:
-    cond = F.lit(False)
-    for k in _NUMERIC_KINDS:
-        cond = cond | kind.startswith(k)
-    return cond
-
-
 def decode_fields(df: DataFrame, text_col: str, text_fields: tuple[str, ...]) -> DataFrame:
     """Add the decoded fields of ``text_col`` plus two flags.
 
@@ -78,7 +82,7 @@ def decode_fields(df: DataFrame, text_col: str, text_fields: tuple[str, ...]) ->
     generated code stays small.
     """
     obj_col, tk, tt, td, bad = "__gw_obj", "__gw_ts_kind", "__gw_ts_text", "__gw_ts_dec", "__gw_bad_text"
-    df = df.withColumn(obj_col, parse_object(F.col(text_col)))
+    df = df.withColumn(obj_col, parse_object(numbers_as_text(F.col(text_col))))
     obj = F.col(obj_col)
 
     container = F.lit(False)
@@ -93,11 +97,10 @@ def decode_fields(df: DataFrame, text_col: str, text_fields: tuple[str, ...]) ->
     ts_kind, ts_text = F.col(tk), F.col(tt)
     ts_is_string = ts_kind == F.lit("STRING")
     ts_absent = ts_kind.isNull() | (ts_kind == F.lit("VOID"))
-    ts_ok_kind = ts_absent | _is_numeric(ts_kind) | (ts_is_string & ts_text.rlike(_NUMERIC_TEXT))
+    ts_ok_kind = ts_absent | (ts_is_string & ts_text.rlike(_NUMERIC_TEXT))
     # Nine fractional digits keep every fraction the sources send; the range
     # test is done on the decimal so that huge values are not wrapped.
-    ts_dec = F.when(ts_is_string, ts_text.try_cast("decimal(38,9)")) \
-        .otherwise(F.try_variant_get(obj, "$.ts", "decimal(38,9)"))
+    ts_dec = ts_text.try_cast("decimal(38,9)")
     df = df.select("*", F.when(ts_ok_kind & ~ts_absent, ts_dec).alias(td),
                    F.coalesce(obj.isNull() | ~ts_ok_kind | F.col(bad), F.lit(True)).alias("_malformed"),
                    ts_absent.alias("__gw_ts_absent"))

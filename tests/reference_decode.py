@@ -28,7 +28,7 @@ def _text(v):
     if isinstance(v, bool):
         return ("true" if v else "false"), False
     if isinstance(v, _Num):
-        return str(Decimal(v).normalize()) if ("." in v or "e" in v.lower()) else str(int(v)), False
+        return str(v), False
     if isinstance(v, str):
         return v, False
     return None, True  # object or array

@@ -38,6 +38,17 @@ MESSAGES = [
     '{"uid":"u18","ts":-0.5}',
     '{"uid":"\\u00e9\\n","ts":3}',
     '{"log_name":"CLICK","ip":"10.0.118.94","ts":1772486272958,"uid":"u1023","out_time":"',
+    '{"uid":1.50,"log_name":1e3,"ip":-0.0,"uuid":12345678901234567890123456789012345678901234,"ts":1e3}',
+    '{"uid":"a 1, 2]","log_name":"\\\\","ip":"\\"3,","uuid" : 4 ,"ts":[5]}',
+    '{"uid":"a 1, 2]","log_name":"\\\\","ip":"\\"3,","uuid" : 4 ,"ts":5.5e1}',
+    '{"uid":01,"ts":1,"ip":"x 5}"}',
+    '{"uid":1.,"ts":1}',
+    '{"uid":-,"ts":1}',
+    '{"uid":+1,"ts":1}',
+    '{1:2,"uid":"u","ts":1}',
+    '{"uid":"u" 1,"ts":1}',
+    '{"uid":"u","ts":1,"ua":"' + "m\\n7, " * 20_000 + '","ip":8}',
+    '{"uid":"u","ts":1,"many":[' + '"a",1,' * 20_000 + '2]}',
     None,
 ]
 
