@@ -119,18 +119,19 @@ def decode_fields(df: DataFrame, text_col: str, text_fields: tuple[str, ...]) ->
     return df.select(*keep, F.inline(F.array(decoded)))
 
 
-def decode_user_messages(topic: DataFrame) -> DataFrame:
+def decode_user_messages(topic: DataFrame, require_uid: bool = True) -> DataFrame:
     """Decode topic records into user-event fields plus a rejection ``reason``.
 
     Output: ``msg_partition, msg_offset, msg_time, msg_value, uid, log_name,
     ip, ts, uuid, system_type, reason``; ``reason`` is null for accepted
     records, else ``malformed``, ``missing_key`` or ``ts_out_of_range``,
-    tested in that order.  Repeated landings of one record are not removed
-    here.
+    tested in that order.  ``require_uid=False`` accepts events without a uid,
+    such as those sent while signed out.  Repeated landings of one record are
+    not removed here.
     """
     d = decode_fields(topic, "msg_value", USER_TEXT_FIELDS)
     reason = (F.when(F.col("_malformed"), F.lit(REASON_MALFORMED))
-              .when(F.col("uid").isNull(), F.lit(REASON_MISSING_KEY))
+              .when(F.lit(require_uid) & F.col("uid").isNull(), F.lit(REASON_MISSING_KEY))
               .when(F.col("_ts_out_of_range"), F.lit(REASON_TS_OUT_OF_RANGE)))
     return d.withColumn("reason", reason).drop("_malformed", "_ts_out_of_range")
 

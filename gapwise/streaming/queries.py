@@ -17,7 +17,7 @@ from gapwise.functions.timefmt import HOUR_MS
 from gapwise.operators.sessionize import session_state
 from gapwise.plans.user_jobs import ENRICHED_COLUMNS, EVENT_ORDER, RECORD_ID, sessionizable_events, sessionize_users, user_session_job
 from gapwise.session import new_work_dir
-from gapwise.sources.tables import device_lines, order_stream, topic_deliveries, topic_messages
+from gapwise.sources.tables import delivered_records, device_lines, order_stream, topic_deliveries, topic_messages
 from gapwise.streaming import jobs
 from gapwise.streaming.corrections import COMPARED, correct
 from gapwise.streaming.deliveries import first_deliveries
@@ -163,15 +163,6 @@ def correct_streamed_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return correct(spark, out, user_session_job(spark, folder)).select(*RECORD_ID, "old_session_id", *COMPARED)
 
 
-CLICK_TOPIC = "log-before"
-
-
-def delivered_records(deliveries: DataFrame) -> DataFrame:
-    """Deliveries of the click topic, the value read as UTF-8 with U+FFFD in place of invalid bytes."""
-    return deliveries.filter(F.col("topic") == CLICK_TOPIC).select(
-        "msg_partition", "msg_offset", "msg_time", F.make_valid_utf8(F.col("msg_value").cast("string")).alias("msg_value"), "delivered_at", "delivery_id")
-
-
 @stream_settings
 def stream_at_least_once_session_job(spark: SparkSession, folder: str) -> DataFrame:
     """The user job on what an at-least-once reader delivers, each record counted once, in turns of one hour of delivery."""
