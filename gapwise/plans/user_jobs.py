@@ -17,7 +17,10 @@ from gapwise.functions.policy import DEFAULT_POLICY, GapPolicy
 from gapwise.functions.records import console_line, record_key, record_value
 from gapwise.functions.timefmt import ts_text_millis, ts_text_seconds
 from gapwise.operators.sessionize import MIN_ROWS_PER_CHUNK, sessionize
+from gapwise.session import new_work_dir
 from gapwise.sources.tables import topic_messages
+from gapwise.streaming.processor import REJECT, ROW
+from gapwise.streaming.published import print_lines, publish
 
 RECORD_ID = ["msg_partition", "msg_offset"]
 EVENT_ORDER = ["ts", "msg_partition", "msg_offset"]
@@ -88,11 +91,27 @@ def user_sessions(spark: SparkSession, folder: str, policy: GapPolicy = DEFAULT_
     return enrich(_sessionize_topic(topic_messages(spark, folder), policy=policy, **kw))
 
 
+def run_user_session_job(spark: SparkSession, folder: str, out: str, console: bool = True) -> DataFrame:
+    """Run the whole job: write keyed JSON records and rejected records with their reason, and print the records.
+
+    Records (``row_kind`` 'row') and rejects ('reject') appear in ``out`` at once; a second run into the same folder
+    changes nothing.  The lines are printed on the executors from what was written.
+    """
+    rows = user_sessions(spark, folder).select(*ENRICHED_COLUMNS, "uid", F.lit(ROW).alias("row_kind"))
+    rows = rows.withColumn("record_key", record_key(F.col("session_id"))).withColumn("record_value", record_value())
+    rejects = quarantine_user_messages(spark, folder).withColumn("row_kind", F.lit(REJECT))
+    written = publish(rows.unionByName(rejects, allowMissingColumns=True), out, 0)
+    if console:
+        print_lines(written.filter(F.col("row_kind") == ROW), console_line())
+    return written
+
+
 # ---- registered queries -------------------------------------------------------
 
 def user_session_job(spark: SparkSession, folder: str) -> DataFrame:
-    """One enriched row per valid topic record, sessionized per uid."""
-    return user_sessions(spark, folder).select(*ENRICHED_COLUMNS)
+    """One enriched row per valid topic record, sessionized per uid, as published in a new work folder."""
+    written = run_user_session_job(spark, folder, f"{new_work_dir(spark, 'user-sessions')}/out")
+    return written.filter(F.col("row_kind") == ROW).select(*ENRICHED_COLUMNS)
 
 
 def decode_user_events(spark: SparkSession, folder: str) -> DataFrame:

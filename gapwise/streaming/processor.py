@@ -28,7 +28,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from gapwise.functions.policy import GapPolicy
 from gapwise.streaming.rule import STATE_DDL, SessionState, apply_rule
 
-ROW, CLOSE = "row", "close"
+ROW, CLOSE, REJECT = "row", "close", "reject"
 TURN, TURN_WATERMARK = "turn", "turn_watermark"
 BY_DEADLINE, BY_NEXT = "deadline", "next session"
 

@@ -8,7 +8,7 @@ it is, so a batch that runs again adds nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 BATCH = "batch_id"
 
@@ -51,3 +51,13 @@ def read_published(spark: SparkSession, folder: str, schema=None) -> DataFrame:
     paths = [f"{folder}/{BATCH}={b}" for b in published_batches(spark, folder)]
     reader = spark.read.option("basePath", folder)
     return (reader.schema(schema) if schema else reader).parquet(*paths)
+
+
+def _print_partition(rows) -> None:
+    for r in rows:
+        print(r[0])
+
+
+def print_lines(df: DataFrame, line: Column) -> None:
+    """Print one line per row on the executors, as a console sink would, without collecting."""
+    df.select(line).foreachPartition(_print_partition)
