@@ -166,21 +166,13 @@ def salvage(data: bytes) -> Iterator[Found]:
         return
     at, gap = 0, None
     while at < len(data):
-        unpack, parts, damage = zlib.decompressobj(31), [], None
-        try:
-            parts.append(unpack.decompress(data[at:]))
-            if not unpack.eof:
-                damage = "member without end"
-        except zlib.error:
-            damage = "damaged member"
-            parts = [unpack_head(data[at:])]
-        content = b"".join(parts)
-        if damage is None:
+        content, end = unpack_member(data, at)
+        if end is not None:
             if gap is not None:
                 yield Found(-1, gap, at, "damaged member")
                 gap = None
             yield from salvage_records(content, at)
-            at = len(data) - len(unpack.unused_data)
+            at = end
             continue
         for found in salvage_records(content, at):
             if found.problem is None:
@@ -192,18 +184,26 @@ def salvage(data: bytes) -> Iterator[Found]:
         yield Found(-1, gap, len(data), "damaged member")
 
 
-def unpack_head(data: bytes, step: int = 1 << 12) -> bytes:
-    """What unpacks before the first damage."""
-    unpack, parts = zlib.decompressobj(31), []
-    try:
-        for at in range(0, len(data), step):
-            before = unpack.copy()
-            parts.append(unpack.decompress(data[at : at + step]))
-    except zlib.error:
-        with suppress(zlib.error):  # the step with the damage again, in single bytes
-            for i in range(at, min(at + step, len(data))):
-                parts.append(before.decompress(data[i : i + 1]))
-    return b"".join(parts)
+def unpack_member(data: bytes, at: int, step: int = 1 << 16) -> tuple[bytes, int | None]:
+    """The content of the gzip member at ``at`` and where the member ends.
+
+    A damaged member, or one without an end, gives what unpacks before the damage, and no end.  Only the member's own
+    bytes are read, so an archive takes time in proportion to its length, however many members it has.
+    """
+    unpack, parts, packed = zlib.decompressobj(31), [], memoryview(data)
+    while at < len(data):
+        before = unpack.copy()
+        try:
+            parts.append(unpack.decompress(packed[at : at + step]))
+        except zlib.error:
+            with suppress(zlib.error):  # the step with the damage again, in single bytes
+                for i in range(at, min(at + step, len(data))):
+                    parts.append(before.decompress(packed[i : i + 1]))
+            break
+        if unpack.eof:
+            return b"".join(parts), min(at + step, len(data)) - len(unpack.unused_data)
+        at += step
+    return b"".join(parts), None
 
 
 def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:

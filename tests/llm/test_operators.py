@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import re
 import textwrap
+import time
 from collections import Counter
 
 import numpy as np
@@ -183,3 +184,29 @@ def test_salvage_keeps_records_before_damage_in_a_small_member():
     damaged = packed[:-60] + b"\xff" * 40 + packed[-20:]
     found = [x.record_id for x in warc.salvage(damaged) if x.problem is None]
     assert len(packed) < 4096 and found[:5] == [f"<r{n}>" for n in range(5)]
+
+
+def test_archives_of_many_members_take_linear_time():
+    """Made-up records of random bytes, each in a gzip member of its own."""
+    draw = np.random.default_rng(3)
+    payload = draw.bytes(20_000)
+    record = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(payload), payload)
+    member, times = gzip.compress(record, 1), []
+    for count in (500, 2000):
+        start = time.process_time()
+        found = list(warc.salvage(member * count))
+        times.append(time.process_time() - start)
+        assert len(found) == count and all(f.payload == payload for f in found)
+        assert [f.member for f in found] == [i * len(member) for i in range(count)]
+    assert times[1] < 8 * times[0] + 1
+
+
+def test_columns_named_like_our_own_survive(spark):
+    """The texts are made up; the columns have names that the operators use for themselves."""
+    long = prose(8, 300)
+    rows = [(1, long, "en", "s", 5, "mine", "yours"), (2, long + " x", "en", "s", 5, "mine", "yours"), (3, "mail a.b@example.org now", "en", "s", 5, "mine", "yours")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, row_key string, text_before string")
+    for out in (quality.drop_rejected(docs), overlap_join.keep_one_of_each_group(docs), personal_data.mask_documents(docs, None)):
+        got = out.collect()
+        assert out.columns == docs.columns and got
+        assert {(r.row_key, r.text_before) for r in got} == {("mine", "yours")}
