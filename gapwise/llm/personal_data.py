@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwise.llm.tables import read_table
+from gapwise.llm.tables import free_name, read_table
 from gapwise.llm.tagger import Tagger, character_classes
 
 LOCAL = "[A-Za-z0-9._%+-]"
@@ -250,9 +250,11 @@ def mask_documents(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
             masked = [t if t is None else mask(t, spans) for t, (_, spans) in zip(texts, found, strict=True)]
             yield batch.set_column(place, "text", pa.array(masked, batch.schema.field(place).type))
 
-    masked = docs.withColumn("text_before", F.xxhash64("text")).mapInArrow(run, docs.withColumn("text_before", F.xxhash64("text")).schema)
+    before = free_name(docs, "text_before")
+    known = docs.withColumn(before, F.xxhash64("text"))
+    masked = known.mapInArrow(run, known.schema)
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(F.xxhash64("text") != F.col("text_before"), F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+        masked = masked.withColumn("n_chars", F.when(F.xxhash64("text") != F.col(before), F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return masked.select(*docs.columns)
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwise.llm.tables import checkpointed, read_table
+from gapwise.llm.tables import checkpointed, free_name, read_table
 from gapwise.llm.words import SPACE, Texts, find_words, shingles, text_blocks, word_hashes
 
 SYMBOLS = np.zeros(256, bool)
@@ -185,7 +185,8 @@ def drop_rejected(docs: DataFrame, tail: float = TAIL) -> DataFrame:
     key = F.xxhash64("doc_id", "text", "lang", "source")
     measured = checkpointed(with_measures(docs.select(key.alias("row_key"), "lang", "source", "text")))
     rejected = judge(measured, tail).filter(~F.col("kept")).select("row_key")
-    return docs.withColumn("row_key", key).join(rejected, "row_key", "left_anti").select(*docs.columns)
+    name = free_name(docs, "row_key")
+    return docs.withColumn(name, key).join(rejected.withColumnRenamed("row_key", name), name, "left_anti").select(*docs.columns)
 
 
 def rate_documents(spark: SparkSession, folder: str) -> DataFrame:
