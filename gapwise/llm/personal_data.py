@@ -50,6 +50,27 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+WRITTEN_EMAIL = re.compile(r"\S@\S|\S\s+(?i:at)\s+\S.*\s(?i:dot)\s+\S", re.DOTALL)
+WRITTEN_ADDRESS = re.compile(r"[0-9]{1,3}(?:\s*(?:[.,]|(?i:dot))\s*[0-9]{1,3}){3}")
+LOCAL_PHONE = re.compile(r"[+(]?[0-9]+(?:[ ()./-]+[0-9]+)+")
+LEAST_TAGGED = 7
+
+
+def fits_kind(kind: int, found: str) -> bool:
+    """Whether a text that the tagger marks has the form of its kind; ordinary words and bare numbers have not."""
+    digits = "".join(c for c in found if "0" <= c <= "9")
+    match KINDS[kind]:
+        case "email":
+            return WRITTEN_EMAIL.search(found) is not None
+        case "ip":
+            return WRITTEN_ADDRESS.fullmatch(found.strip()) is not None
+        case "card":
+            return 14 <= len(digits) <= 19 and passes_luhn(digits)
+        case "phone":
+            return 9 <= len(digits) <= 15 and LOCAL_PHONE.fullmatch(found.strip()) is not None
+    return len(found.split()) == 1
+
+
 def emails(text: str) -> Iterator[re.Match]:
     """Leftmost matches.  A local part is tried from its first character only, or right behind the last match."""
     at = 0
@@ -197,13 +218,17 @@ def train(docs: DataFrame, most_docs: int = 2000, most_windows: int = 2000) -> T
 
 
 def all_spans(texts: list[str], tagger: Tagger | None) -> list[tuple[list[Span], list[Span]]]:
-    """For each text its pattern spans, and these with the tagger's spans that touch none of them."""
+    """For each text its pattern spans, and these with the tagger's spans that touch none of them.
+
+    A tagged span counts from ``LEAST_TAGGED`` characters on, and if it has the form of its kind.
+    """
     base = [pattern_spans(t) if SIGN.search(t) else [] for t in texts]
     if tagger is None:
         return [(b, b) for b in base]
     out = []
-    for spans, labels in zip(base, character_labels(texts, tagger), strict=True):
-        added = [s for s in label_spans(labels) if s.end - s.start >= 7 and all(s.end <= b.start or b.end <= s.start for b in spans)]
+    for text, spans, labels in zip(texts, base, character_labels(texts, tagger), strict=True):
+        tagged = [s for s in label_spans(labels) if s.end - s.start >= LEAST_TAGGED and fits_kind(s.kind, text[s.start : s.end])]
+        added = [s for s in tagged if all(s.end <= b.start or b.end <= s.start for b in spans)]
         out.append((spans, sorted(spans + added)))
     return out
 
