@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from gapwise.llm.tables import read_table
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTER = regex.compile(r"\p{L}")
+WORD = regex.compile(r"[\p{L}\p{M}]+")  # with the marks that many scripts write vowels and accents as
 UNKNOWN = "und"
 LONGEST_GROUP = 4
 CACHED_WORDS = 300_000
@@ -85,7 +86,7 @@ class Predictor:
         rows, weights, bounds = [], [], []
         for part in parts:
             bounds.append(len(rows))
-            for word in LETTERS.findall(part.lower()):
+            for word in WORD.findall(part.lower()):
                 found = self.model.evidence(word)
                 rows += found
                 weights += [1 / len(found)] * len(found) if found else []
@@ -97,7 +98,7 @@ class Predictor:
         self.table[len(self.places) - len(parts) : len(self.places)] = scores
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.model.languages or not LETTERS.search(text):
+        if not text or not self.model.languages or not LETTER.search(text):
             return UNKNOWN, 0.0
         if len(self.places) > CACHED_WORDS:
             self.clear()
