@@ -35,6 +35,7 @@ LEAST_GROUP = 50
 TAIL = 1e-9
 
 # Differences below these don't make a document unusual: log word length, and shares of symbols, repeated lines and repeated words.
+# The last one is so wide that repeated words below the fixed limit only add to other faults: some good texts repeat a quarter.
 RESOLUTION = [0.05, 0.03, 0.05, 0.05]
 
 
@@ -144,17 +145,24 @@ def distance() -> Column:
 
 
 def usual_groups(rows: DataFrame) -> DataFrame:
-    """Gives each row its group: language and source, or the language where that has few documents."""
+    """Gives each row the group that it is judged by, ``usual``, and all groups that it shapes, ``shapes``.
+
+    Documents are judged by their language and source, or by their whole language where the source has few.
+    """
     counts = rows.groupBy("lang", "source").agg(F.count("*").alias("docs"))
-    name = F.to_json(F.struct("lang", F.when(F.col("docs") >= LEAST_GROUP, F.col("source")).alias("source")))
-    names = counts.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), name.alias("usual"))
+    pooled = counts.groupBy(F.col("lang").alias("of_lang")).agg((F.min("docs") < LEAST_GROUP).alias("pooled"))
+    own, whole = F.to_json(F.struct("lang", "source", F.lit("source").alias("by"))), F.to_json(F.struct("lang", F.lit("language").alias("by")))
+    large = F.col("docs") >= LEAST_GROUP
+    shapes = F.filter(F.array(F.when(large, own), F.when(F.col("pooled"), whole)), lambda name: name.isNotNull())
+    names = counts.join(pooled, F.col("lang").eqNullSafe(F.col("of_lang")))
+    names = names.select("of_lang", F.col("source").alias("of_source"), F.when(large, own).otherwise(whole).alias("usual"), shapes.alias("shapes"))
     return rows.join(names, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left").drop("of_lang", "of_source")
 
 
 def judge(measured: DataFrame, tail: float = TAIL) -> DataFrame:
     """Adds ``base_failed``, ``distance`` and ``kept`` to rows with lang, source and the measures."""
     rows = usual_groups(measured).withColumn("base_failed", base_failed()).withColumn("v", vector())
-    sound = rows.filter(~F.col("base_failed")).select("usual", "v")
+    sound = rows.filter(~F.col("base_failed")).select(F.explode("shapes").alias("usual"), "v")
     products = F.concat("v", F.array(*(F.col("v")[i] * F.col("v")[j] for i in range(SIZE) for j in range(SIZE))))
     start = sound.groupBy("usual").agg(*(F.percentile_approx(F.col("v")[i], 0.5).alias(f"m{i}") for i in range(SIZE)))
     wide = np.diag(1 / np.square(RESOLUTION)).ravel().tolist()
@@ -165,14 +173,14 @@ def judge(measured: DataFrame, tail: float = TAIL) -> DataFrame:
         found = checkpointed(summed.groupBy("usual").applyInPandas(estimate, "usual string, centre array<double>, inverse array<double>"))
     most = chi_square_quantile(tail, SIZE)
     judged = rows.join(found, "usual", "left").withColumn("distance", F.when(~F.col("base_failed"), distance()))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= most)).drop("usual", "v", "centre", "inverse")
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= most)).drop("usual", "shapes", "v", "centre", "inverse")
 
 
 def rate(docs: DataFrame, tail: float = TAIL) -> DataFrame:
     """Measures and verdict for each document (doc_id, text, lang, source).
 
     Returns doc_id, the measures, ``base_failed``, ``kept`` and ``distance``, the squared distance from what is
-    usual for the document's language and source (null if base_failed).  ``tail`` is the share of usual documents
+    usual for the document's language and source, or its language where the source has few documents (null if base_failed).  ``tail`` is the share of usual documents
     that the distance may reject.  Null languages and sources form groups of their own; a null or empty text
     fails; repeated rows are judged alike; other columns are ignored.
     """
