@@ -129,3 +129,10 @@ def test_what_follows_the_object_is_malformed(spark):
     texts = ['{"a":1}]x', '{"a":1}}x', '{"a":1}],[{"b":2}', '{"a":1} {"b":1}', '{"a":1},"n":{"b":1}', ' {"a":1} ']
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     assert [r.i for r in rows.filter(parse_object(F.col("t")).isNotNull()).collect()] == [5]
+
+
+def test_each_message_is_parsed_once(spark):
+    """A second parse is planned only for texts in which a bracket closes."""
+    rows = spark.createDataFrame([(0, 0, "{}")], "msg_offset long, msg_partition int, msg_value string")
+    plan = decode_user_messages(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 2 and plan.count("regexp_replace") == 1
