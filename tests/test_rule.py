@@ -122,6 +122,22 @@ def test_hot_key_plan_splits_the_key(spark):
     assert tuple(got) == (1, 400)
 
 
+def test_hot_key_plan_computes_its_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(ts):
+        read.add(1)
+        return ts
+
+    rows = [("hot", T0 + i * M, "CLICK", i) for i in range(400)] + [("cold", T0, "CIN", 0)]
+    sample = spark.createDataFrame(rows, "key string, ts long, ev string, i long")
+    df = sample.withColumn("ts", F.udf(counted, "long")("ts"))
+    out = sessionize(df, key="key", ts="ts", event="ev", order_by=["i"], rows_per_chunk=50, sample_fraction=1.0,
+                     min_rows_per_chunk=1, key_sample=sample)
+    assert out.filter("session_expire_at > 0").count() == 401
+    assert read.value == 401
+
+
 def test_row_details_match_model(spark):
     events = _random_events(3)
     expect = run_rule(events, details=True)
