@@ -24,14 +24,17 @@ from gapwise.sources.tables import topic_messages
 
 DAILY_COLUMNS = ["run_day", "msg_partition", "msg_offset", "ts", "session_id", "session_start_ts",
                  "session_expire_at", "seq_in_session"]
+# What the next day's state needs besides, kept in the same table.
+STATE_INPUT = ["uid", "log_name", "session_latched"]
 
 
 def stage_events_by_day(events: DataFrame, folder: str) -> list:
     """Write sessionizable events partitioned by the local day of ts; return the days in order."""
     e = events.withColumn("run_day", local_date(F.col("ts")))
     e.write.mode("overwrite").partitionBy("run_day").parquet(folder)
-    # One row per day: a short list.
-    return [r[0] for r in e.select("run_day").distinct().orderBy("run_day").collect()]
+    # One row per day: a short list, taken from what was written, so that messages are decoded once.
+    staged = events.sparkSession.read.schema(e.schema).parquet(folder)
+    return [r[0] for r in staged.select("run_day").distinct().orderBy("run_day").collect()]
 
 
 def run_day(spark: SparkSession, events_dir: str, day, state_in: str | None, out_dir: str, state_out: str) -> None:
@@ -39,21 +42,13 @@ def run_day(spark: SparkSession, events_dir: str, day, state_in: str | None, out
     events = spark.read.parquet(events_dir).filter(F.col("run_day") == F.lit(day)).drop("run_day")
     prev = spark.read.parquet(state_in) if state_in else None
     rows = sessionize_users(events, initial_state=prev)
-    (rows.withColumn("run_day", F.lit(day)).select(*DAILY_COLUMNS)
+    (rows.withColumn("run_day", F.lit(day)).select(*DAILY_COLUMNS, *STATE_INPUT)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_day").parquet(out_dir))
     written = spark.read.parquet(out_dir).filter(F.col("run_day") == F.lit(day))
-    # The state needs the event columns too: re-attach them from the day's events.
-    done = written.join(events.select("msg_partition", "msg_offset", "uid", "log_name").dropDuplicates(
-        ["msg_partition", "msg_offset"]), on=["msg_partition", "msg_offset"], how="inner")
-    done = done.join(_latches(spark, rows), on=["msg_partition", "msg_offset"], how="inner")
-    state = session_state(done, "uid", EVENT_ORDER, "log_name", "ts", previous=prev)
+    state = session_state(written, "uid", EVENT_ORDER, "log_name", "ts", previous=prev)
     state.select("uid", *STATE_COLUMNS).write.mode("overwrite").parquet(state_out)
 
 
-def _latches(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    return rows.select("msg_partition", "msg_offset", "session_latched").dropDuplicates(["msg_partition", "msg_offset"])
-
-
 def daily_incremental_user_sessions(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
     """Run the user job one local day at a time, carrying open sessions across midnight."""
     work = work_dir or new_work_dir(spark, "daily-user-sessions")

@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.sql import functions as F
 
 from gapwise.plans import device_jobs, user_jobs
 from gapwise.plans.user_jobs import CUSTOM_POLICY
@@ -117,3 +118,18 @@ def test_legacy_time_text(spark, data_dir):
         if r.ts == 1734144000000:
             assert r.ts_str == "+56922-11-02T11:40:00.000+0900"
         assert r.ts_str.endswith(".000+0900")
+
+
+def test_daily_staging_computes_events_once(spark, tmp_path):
+    from gapwise.plans.incremental import stage_events_by_day
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(ts):
+        read.add(1)
+        return ts
+
+    day = 24 * 3_600_000
+    events = spark.createDataFrame([("a", day), ("a", 2 * day), ("b", day)], "uid string, ts long").withColumn("ts", F.udf(counted, "long")("ts"))
+    assert [str(d) for d in stage_events_by_day(events, f"{tmp_path}/events")] == ["1970-01-02", "1970-01-03"]
+    assert read.value == 3
