@@ -86,9 +86,11 @@ def refresh_users(spark: SparkSession, all_events: DataFrame, new_events: DataFr
     redo = redo.withColumn("uid_bucket", _bucket(F.col("uid"))).select("uid_bucket", "uid", *ENRICHED_COLUMNS)
     kept = (spark.read.parquet(table_dir).filter(F.col("uid_bucket").isin(buckets))
             .join(affected.select("uid"), on="uid", how="left_anti").select("uid_bucket", "uid", *ENRICHED_COLUMNS))
-    # The touched buckets are read from the table they replace: materialize them first.
-    merged = kept.unionByName(redo).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("uid_bucket")
+    # The touched buckets are read from the table they replace: write them elsewhere first.
+    merged = kept.unionByName(redo)
+    path = f"{new_work_dir(spark, 'refreshed-users')}/rows"
+    merged.write.parquet(path)
+    (spark.read.schema(merged.schema).parquet(path).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("uid_bucket")
            .parquet(table_dir))
     affected.unpersist()
 
@@ -98,7 +100,9 @@ def late_data_key_refresh(spark: SparkSession, folder: str, cutoff: datetime = R
     """Build the table from records before ``cutoff``, then refresh the uids the later records touch."""
     work = work_dir or new_work_dir(spark, "late-refresh")
     table = f"{work}/table"
-    events = sessionizable_events(topic_messages(spark, folder))
+    decoded = sessionizable_events(topic_messages(spark, folder))
+    decoded.write.parquet(f"{work}/events")  # both runs below read the events several times
+    events = spark.read.schema(decoded.schema).parquet(f"{work}/events")
     early = events.filter(F.col("msg_time") < F.lit(cutoff))
     write_user_table(enrich(sessionize_users(early)), table)
     refresh_users(spark, events, events.filter(F.col("msg_time") >= F.lit(cutoff)), table)
