@@ -177,3 +177,30 @@ def test_state_carries_across_slices(spark, chunked):
                     for r in out.collect()})
         state = session_state(out, "key", ["ts", "i"], "ev", "ts", previous=state).checkpoint()
     assert got == {e["i"]: expect[id(e)] for e in events}
+
+
+def test_few_rows_follow_the_same_rule(monkeypatch):
+    """A key's rows in small pieces, taken one by one and with array operations."""
+    import numpy as np
+
+    from gapwise.functions.policy import DEFAULT_POLICY
+    from gapwise.streaming import rule
+
+    def run(pieces):
+        state, out = None, []
+        for piece in pieces:
+            ts, events, bases = (np.array(c, kind) for c, kind in zip(zip(*piece), (np.int64, object, object)))
+            *columns, state, ended = rule.apply_rule(ts, events, bases, state, DEFAULT_POLICY)
+            out.append(([c.tolist() for c in columns], state, ended))
+        return out
+
+    rnd = random.Random(5)
+    rows = [(T0 + i * 20 * M - rnd.choice([0, 0, 90 * M]), rnd.choice(["CIN", "COUT", "CLICK", "CLICK"]), rnd.choice(["a", None])) for i in range(900)]
+    rows = [(ts + (ts // M % 7 > 4) * 200 * M, *rest) for ts, *rest in rows]
+    pieces = [rows[i:i + 3] for i in range(0, 900, 3)]
+    one_by_one = []
+    monkeypatch.setattr(rule, "take_one_by_one", lambda *a, f=rule.take_one_by_one: one_by_one.append(1) or f(*a))
+    few = run(pieces)
+    assert len(one_by_one) == 300 and sum(len(ended) for *_, ended in few) > 100
+    monkeypatch.setattr(rule, "FEW_ROWS", 0)
+    assert run(pieces) == few
