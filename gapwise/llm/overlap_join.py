@@ -10,11 +10,14 @@ group of near copies takes a number of comparisons in proportion to its size.  S
 different components are compared by short sketches, in blocks of bounded size: first each with its nearest,
 then all that are still apart, so no link between components is lost.  Only pairs that the sketches can't rule
 out have their shingles shuffled and counted.
+
+Links never leave a component.  To count them all, each set is then compared with every other of its component, in
+cells of bounded size that give a number for each set instead of the pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 
 from gapwise.llm.components import connected_components
 from gapwise.llm.key_filter import filter_bits, may_hold
+from gapwise.llm.link_counts import count_links
 from gapwise.llm.parity import bits_apart, close_pairs, may_link, parity_sketch
 from gapwise.llm.tables import checkpointed, free_name, read_table
 from gapwise.llm.words import find_words, mix, shingles, text_blocks, word_hashes
@@ -31,6 +35,7 @@ KEYS = 32
 FRAGMENTS = 8
 BLOCK_ROWS = 2048
 BLOCK_BYTES = 4 << 20
+BLOCK_SHINGLES = 2 << 20
 PAIR = "a long, b long, na long, nb long, row_a long, row_b long"  # two sets: name, size and a row that holds each
 
 
@@ -178,6 +183,21 @@ def blocks(placed: DataFrame) -> DataFrame:
     return dealt.select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), side.alias("side"), "set_id", "root", "n_shingles", "row_key", "sketch", "earlier")
 
 
+def by_cell(batches: Iterator[pa.RecordBatch], compare: Callable[[pa.Table], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+    """What ``compare`` gives for each cell of rows sorted by their first column, the cell."""
+    held: list[pa.RecordBatch] = []  # of the cell that the next batch may continue
+    for batch in batches:
+        cells = batch.column(0).to_numpy()
+        bounds = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1), len(cells)] if len(cells) else [0]
+        for start, end in zip(bounds, bounds[1:]):
+            if held and held[0].column(0)[0].as_py() != cells[start]:
+                yield from compare(pa.Table.from_batches(held))
+                held = []
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield from compare(pa.Table.from_batches(held))
+
+
 def pairs_apart(placed: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs (``PAIR``) that share a key, have different roots and may link; with ``nearest`` at most one for each set and cell.
 
@@ -195,24 +215,35 @@ def pairs_apart(placed: DataFrame, percent: int, nearest: bool) -> DataFrame:
                 ends = [pa.array(values[end]) for values in (ids, sizes, rows) for end in (low, high)]
                 yield pa.RecordBatch.from_arrays(ends, names=["a", "b", "na", "nb", "row_a", "row_b"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []  # of the cell that the next batch may continue
-        for batch in batches:
-            cells = batch.column(0).to_numpy()
-            bounds = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1), len(cells)] if len(cells) else [0]
-            for start, end in zip(bounds, bounds[1:]):
-                if held and held[0].column(0)[0].as_py() != cells[start]:
-                    yield from compare(pa.Table.from_batches(held))
-                    held = []
-                held.append(batch.slice(start, end - start))
-        if held:
-            yield from compare(pa.Table.from_batches(held))
+    return blocks(placed).repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda batches: by_cell(batches, compare), PAIR).dropDuplicates(["a", "b"])
+
+
+def links_in_groups(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """set_id and ``n_links`` of the sets (set_id, ``root``, n_shingles, row_key) that share their root with others.
+
+    A component of many sets is cut into blocks, with a cell for each two blocks, as in ``blocks``.
+    """
+    n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("n_blocks")
+    groups = sets.groupBy("root").agg(F.count("*").alias("n"), n_blocks).filter("n > 1").drop("n")
+    members = checkpointed(sets.join(groups, "root").withColumn("block", F.pmod(F.xxhash64("set_id"), "n_blocks")))
+    pieces = fragments(docs, members, size).withColumnRenamed("id", "set_id")
+    dealt = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+    side = F.when(F.col("block") == F.col("other"), 0).when(F.col("block") < F.col("other"), 1).otherwise(2)
+    cells = dealt.select(F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("cell"), side.alias("side"), "set_id")
+
+    def compare(cell: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, first, at = np.unique(cell["set_id"].to_numpy(), return_index=True, return_inverse=True)
+        lengths = np.concatenate([np.diff(piece.offsets.to_numpy()) for piece in cell["piece"].chunks])
+        shingles = np.concatenate([piece.flatten().to_numpy() for piece in cell["piece"].chunks])
+        links = count_links(np.repeat(at, lengths), shingles, cell["side"].to_numpy()[first], percent)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links)], names=["set_id", "n_links"])
 
-    return blocks(placed).repartition("cell").sortWithinPartitions("cell").mapInArrow(run, PAIR).dropDuplicates(["a", "b"])
+    counted = cells.join(pieces, "set_id").select("cell", "side", "set_id", "piece").repartition("cell").sortWithinPartitions("cell")
+    return counted.mapInArrow(lambda batches: by_cell(batches, compare), "set_id long, n_links long").groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
 
 
-def with_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """doc_id, ``text_key``, ``n_shingles``, ``root`` (a name for the group, null without words), ``component_id`` and ``n_links``."""
+def with_groups(docs: DataFrame, size: int, percent: int, count: bool = False) -> DataFrame:
+    """doc_id, ``text_key``, ``n_shingles``, ``root`` (a name for the group, null without words), ``component_id`` and, with ``count``, ``n_links``."""
     described = checkpointed(describe_sets(docs, size, percent))
     sets = checkpointed(
         described.filter("n_shingles > 0")
@@ -230,13 +261,14 @@ def with_groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
             links = links.union(more)
             roots = connected_components(links)
 
-    placed = sets.select("set_id", "first_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    placed = sets.drop("keys", "sketch").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     named = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    degrees = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("set_id")).agg(F.count("*").alias("n_links"))
-    classes = placed.join(named, "root").join(degrees, "set_id", "left").select("set_id", "root", "component_id", "n_links")
-    joined = described.join(classes, "set_id", "left")
-    return joined.select("doc_id", "text_key", "n_shingles", "root", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    classes = placed.join(named, "root").select("set_id", "root", "component_id")
+    columns = ["doc_id", "text_key", "n_shingles", "root", F.coalesce("component_id", "doc_id").alias("component_id")]
+    if count:
+        classes = classes.join(links_in_groups(docs, placed, size, percent), "set_id", "left")
+        columns.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return described.join(classes, "set_id", "left").select(*columns)
 
 
 def group_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -244,11 +276,11 @@ def group_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     Returns a row per document: doc_id, ``n_shingles`` (distinct runs of ``size`` words, A-Z in lower case; a text
     with fewer words counts as one run), ``component_id`` (the smallest doc_id that links lead to) and ``n_links``,
-    the links found from its set to other sets.  Null and empty texts link with nothing.  Repeated rows are
+    the number of other sets that its set links with.  Null and empty texts link with nothing.  Repeated rows are
     members of their group each; a null doc_id is a member that names a group only if it has no other.
     Other columns are ignored.
     """
-    return with_groups(docs.select("doc_id", "text"), size, percent).select("doc_id", "n_shingles", "component_id", "n_links")
+    return with_groups(docs.select("doc_id", "text"), size, percent, count=True).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def keep_one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
