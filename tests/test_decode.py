@@ -136,3 +136,12 @@ def test_each_message_is_parsed_once(spark):
     rows = spark.createDataFrame([(0, 0, "{}")], "msg_offset long, msg_partition int, msg_value string")
     plan = decode_user_messages(rows)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 2 and plan.count("regexp_replace") == 1
+
+
+def test_time_is_read_once_and_only_containers_are_malformed(spark):
+    """The messages are made up for the test: texts that look like objects, and real objects."""
+    values = ['{"uid":"{x","ts":1}', '{"uid":"[1]","ts":1}', '{"uid":{"a":1},"ts":1}', '{"uid":[1],"ts":1}', '{"uid":"a","ts":[1]}', '{"uid":"a","ts":true}']
+    topic = spark.createDataFrame([(0, i, None, v) for i, v in enumerate(values)], "msg_partition int, msg_offset long, msg_time timestamp, msg_value string")
+    decoded = decode_user_messages(topic)
+    assert [r.reason for r in decoded.orderBy("msg_offset").collect()] == [None, None, *["malformed"] * 4]
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("$.ts") == 1
